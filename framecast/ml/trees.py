@@ -1,0 +1,112 @@
+"""Fitted regression trees as arrays, for scoring batches of rows inside tasks."""
+
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# MLlib shows its trees to Python only as text, which lists the nodes in preorder.
+_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Complete binary trees, one per array row. The children of node i are 2i + 1 and 2i + 2.
+
+    A branch that ends early is padded with infinite thresholds, which send every row left.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def without_splits(cls, count: int, depth: int) -> "Trees":
+        """Trees that give 0 for every row."""
+        shape = (count, 2**depth - 1)
+        return cls(np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros((count, 2**depth)))
+
+    @classmethod
+    def from_forest(cls, forest: RandomForestRegressionModel) -> "Trees":
+        """The trees of a forest that was fitted on continuous features."""
+        trees = cls.without_splits(forest.getNumTrees, forest.getMaxDepth())
+        nodes = _NODE.finditer(forest.toDebugString)
+        for features, thresholds, values in zip(trees.features, trees.thresholds, trees.values):
+            unread = [0]
+            while unread:
+                at, node = unread.pop(), next(nodes)
+                if node["value"] is None:
+                    features[at], thresholds[at] = int(node["feature"]), float(node["threshold"])
+                    unread += [2 * at + 2, 2 * at + 1]
+                    continue
+                while at < len(features):
+                    at = 2 * at + 1
+                values[at - len(features)] = float(node["value"])
+        return trees
+
+    @classmethod
+    def concatenate(cls, groups: Sequence["Trees"]) -> "Trees":
+        """Several groups of equally deep trees as one."""
+        return cls(
+            np.concatenate([group.features for group in groups]),
+            np.concatenate([group.thresholds for group in groups]),
+            np.concatenate([group.values for group in groups]),
+        )
+
+    def __len__(self) -> int:
+        return len(self.values)
+
+    def first(self, count: int) -> "Trees":
+        """The first ``count`` trees."""
+        return Trees(self.features[:count], self.thresholds[:count], self.values[:count])
+
+    def scaled(self, factors: np.ndarray) -> "Trees":
+        """The same trees, each with its leaf values multiplied by its factor."""
+        return Trees(self.features, self.thresholds, self.values * factors[:, None])
+
+    def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf in which each row of a feature matrix ends."""
+        splits = self.features.shape[1]
+        cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+        for features, thresholds in zip(self.features, self.thresholds):
+            node = np.zeros(len(matrix), dtype=np.intp)
+            for _ in range(splits.bit_length()):
+                goes_right = cells.take(row_starts + features.take(node)) > thresholds.take(node)
+                node = 2 * node + 1 + goes_right
+            yield node - splits
+
+    def outputs(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, its value for each row of a feature matrix."""
+        return map(np.take, self.values, self.leaves(matrix))
+
+    def total(self, features: Column) -> Column:
+        """The sum of all trees' values for a column of feature arrays."""
+
+        @F.arrow_udf("double")
+        def add_trees(batch: pa.Array) -> pa.Array:
+            return pa.array(sum(self.outputs(as_matrix(batch))))
+
+        return add_trees(features)
+
+    def split_gains(self, leaf_rows: np.ndarray, feature_count: int) -> np.ndarray:
+        """Per feature, how much of the variance of the trees' values its splits account for."""
+        gains = np.zeros(feature_count)
+        rows, sums = leaf_rows, leaf_rows * self.values
+        while rows.shape[1] > 1:
+            means = sums / np.maximum(rows, 1)
+            left, right = rows[:, 0::2], rows[:, 1::2]
+            rows, sums = left + right, sums[:, 0::2] + sums[:, 1::2]
+            gain = left * right / np.maximum(rows, 1) * (means[:, 0::2] - means[:, 1::2]) ** 2
+            width = rows.shape[1]
+            np.add.at(gains, self.features[:, width - 1 : 2 * width - 1], gain)
+        return gains
+
+
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
