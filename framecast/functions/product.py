@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from framecast.domain import BRAND_TIERS, BRANDS
+from framecast.functions.literals import constant
 from framecast.functions.text import SPACE, Rule, classify, map_values, strip
 
 UNMAPPED_COLOR = "other"
@@ -24,6 +25,8 @@ _CODE = r"\A[^/]*+"
 _NUMERIC_SIZES = rf"(?:/{SPACE}*+([0-9]++){SPACE}*+(?=/|\z))++"
 _WORD_SIZE = r"/[^/]*+(?=/)"
 
+_RULE_ARRAY = "array<struct<keyword: string, label: string, unless: string>>"
+
 
 def frame_size(style_text: Column) -> Column:
     """The last of the numbers that follow the style code, or empty text."""
@@ -47,8 +50,18 @@ def leading_color(name: Column) -> Column:
 
 
 def color_family(leading: Column, rules: Iterable[Rule]) -> Column:
-    """The family of a leading colour under ordered keyword rules."""
-    family = classify(leading, rules, UNMAPPED_COLOR)
+    """The family of a leading colour under ordered keyword rules.
+
+    The rules are searched as one constant array. A branch for each of so many would make the
+    generated code too long for the JVM to compile.
+    """
+
+    def applies(rule: Column) -> Column:
+        is_excepted = leading.contains(rule["unless"]).eqNullSafe(True)
+        return leading.contains(rule["keyword"]) & ~is_excepted
+
+    table = constant([rule._asdict() for rule in rules], _RULE_ARRAY)
+    family = F.coalesce(F.get(F.filter(table, applies), 0)["label"], F.lit(UNMAPPED_COLOR))
     return F.when(leading == "", UNNAMED_COLOR).when(leading.isNotNull(), family)
 
 

@@ -16,6 +16,7 @@ WHITE_SPACE = (
 )
 SPACE = r"\p{IsWhite_Space}"
 
+_DIGITS = r"\A[0-9]{1,9}\z"
 _NUMBER = rf"\A{SPACE}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACE}*+\z"
 
 
@@ -38,7 +39,9 @@ def to_number(text: Column) -> Column:
     Stricter than a cast, which would also accept ``NaN``, ``Infinity`` and ``7d``.
     """
     value = strip(text).try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    any_number = F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    # Nearly all cells are bare digits, which are several times cheaper to read as an integer.
+    return F.when(text.rlike(_DIGITS), text.try_cast("int").cast("double")).otherwise(any_number)
 
 
 def capitalize(text: Column) -> Column:

@@ -10,6 +10,8 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from framecast.ml.batches import as_matrix
+
 # MLlib shows its trees to Python only as text, which lists the nodes in preorder.
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
 
@@ -105,8 +107,3 @@ class Trees:
             width = rows.shape[1]
             np.add.at(gains, self.features[:, width - 1 : 2 * width - 1], gain)
         return gains
-
-
-def as_matrix(arrays: pa.Array) -> np.ndarray:
-    """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
-    return arrays.flatten().to_numpy().reshape(len(arrays), -1)

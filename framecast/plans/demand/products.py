@@ -13,7 +13,7 @@ from framecast.operators.guards import collect_at_most
 from framecast.operators.joins import lookup
 from framecast.sources.inputs import read_input
 
-# Rules are settings that are compiled into the plan, so their number is checked.
+# Rules are settings that travel with the plan, so their number is checked.
 MAX_COLOR_RULES = 10_000
 
 # Sizes that stand for none: nothing at all, and what is left of a size that was cut off.

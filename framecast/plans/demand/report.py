@@ -56,8 +56,9 @@ def kept_rows(report: DataFrame) -> DataFrame:
 
 def unpivot_months(rows: DataFrame) -> DataFrame:
     """One row per product row and month column; ``demand`` is null where the cell is no number."""
-    figures = rows.select(*SHEET_ROW, *SERIES, "cells", F.inline("month_columns"))
-    cells = figures.withColumn("cell", _cell(F.col("column_no")))
+    # A plain ``inline`` would push a test for months into the header scan and slow that down.
+    figures = rows.select(*SHEET_ROW, *SERIES, "cells", F.inline_outer("month_columns"))
+    cells = figures.where(F.col(MONTH).isNotNull()).withColumn("cell", _cell(F.col("column_no")))
     demand = to_number(F.col("cell")).alias("demand")
     return cells.select(*SHEET_ROW, "column_no", *SERIES, MONTH, demand)
 

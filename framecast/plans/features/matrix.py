@@ -28,7 +28,7 @@ def fit_features(train: DataFrame) -> LinearFeatures:
     )
 
 
-def as_matrix(split: DataFrame, features: LinearFeatures) -> DataFrame:
+def feature_rows(split: DataFrame, features: LinearFeatures) -> DataFrame:
     """A split table as keys, label and feature vector; train rows are coded out of fold."""
     encoded = features.transform(split, F.when(is_train(), month_fold()))
     return encoded.select(*PANEL_KEY, "split_name", label().alias(LABEL), "features")
@@ -73,4 +73,4 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     split = with_split(training_columns(space, *NUMERIC, *CODED, *ONE_HOT))
     features = fit_features(split.where(is_train()))
     space.report("feature_matrix", feature_names=features.names)
-    return as_matrix(split, features).withMetadata("features", {"feature_names": features.names})
+    return feature_rows(split, features).withMetadata("features", {"feature_names": features.names})
