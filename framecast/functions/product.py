@@ -25,7 +25,7 @@ _CODE = r"\A[^/]*+"
 _NUMERIC_SIZES = rf"(?:/{SPACE}*+([0-9]++){SPACE}*+(?=/|\z))++"
 _WORD_SIZE = r"/[^/]*+(?=/)"
 
-_RULE_ARRAY = "array<struct<keyword: string, label: string, unless: string>>"
+_RULE_ARRAY = "array<struct<place: int, keyword: string, label: string, unless: string>>"
 
 
 def frame_size(style_text: Column) -> Column:
@@ -49,8 +49,8 @@ def leading_color(name: Column) -> Column:
     return strip(F.substring_index(F.substring_index(name, "/", 1), "-", 1))
 
 
-def color_family(leading: Column, rules: Iterable[Rule]) -> Column:
-    """The family of a leading colour under ordered keyword rules.
+def matching_rules(leading: Column, rules: Iterable[Rule]) -> Column:
+    """The rules that apply to a leading colour, in order, each with its ``place`` from 1.
 
     The rules are searched as one constant array. A branch for each of so many would make the
     generated code too long for the JVM to compile.
@@ -60,8 +60,13 @@ def color_family(leading: Column, rules: Iterable[Rule]) -> Column:
         is_excepted = leading.contains(rule["unless"]).eqNullSafe(True)
         return leading.contains(rule["keyword"]) & ~is_excepted
 
-    table = constant([rule._asdict() for rule in rules], _RULE_ARRAY)
-    family = F.coalesce(F.get(F.filter(table, applies), 0)["label"], F.lit(UNMAPPED_COLOR))
+    table = [{"place": place, **rule._asdict()} for place, rule in enumerate(rules, start=1)]
+    return F.filter(constant(table, _RULE_ARRAY), applies)
+
+
+def color_family(leading: Column, rules: Iterable[Rule]) -> Column:
+    """The family of a leading colour under ordered keyword rules."""
+    family = F.coalesce(F.get(matching_rules(leading, rules), 0)["label"], F.lit(UNMAPPED_COLOR))
     return F.when(leading == "", UNNAMED_COLOR).when(leading.isNotNull(), family)
 
 

@@ -1,0 +1,27 @@
+"""Sums of small matrices over all rows of a DataFrame."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
+def sum_over_batches(
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up a statistic of fixed shape: within each task, then cell by cell in a shuffle."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((statistic(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    sums = rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    total = np.zeros(shape)
+    total.put(sums.column(0).to_numpy(), sums.column(1).to_numpy())
+    return total

@@ -26,50 +26,63 @@ def value_counts(df: DataFrame, column: str, key: Sequence[str] = ()) -> DataFra
     return values.groupBy(*key, "value").agg(F.count("*").alias("rows"))
 
 
-def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
-    """Equal-width bins from minimum to maximum, empty ones included; one bin if all are equal."""
-    counts = materialize(value_counts(df, column))
-    low, high = counts.agg(F.min("value"), F.max("value")).first()
-    if low is None:
-        bins, low, high = 0, 0.0, 0.0
-    elif low == high:
-        bins = 1
-    span = high - low
-    bin_of_value = F.least(F.floor(bins * (F.col("value") - low) / (span or 1)) + 1, F.lit(bins))
-    filled = counts.groupBy(bin_of_value.alias("id")).agg(F.sum("rows").alias("rows"))
-    bin_no = F.col("id")
-    return (
-        df.sparkSession.range(1, bins + 1, numPartitions=1)
-        .join(filled, "id", "left")
-        .select(
-            bin_no.cast("int").alias("bin_no"),
-            (low + (bin_no - 1) * span / bins).alias("bin_low"),
-            (low + bin_no * span / bins).alias("bin_high"),
-            F.coalesce("rows", F.lit(0)).alias("row_count"),
+class Distribution:
+    """The distribution of a numeric column, reduced once to a stored count per distinct value."""
+
+    def __init__(self, df: DataFrame, column: str):
+        self._counts = materialize(value_counts(df, column))
+        size = F.coalesce(F.sum("rows"), F.lit(0))
+        self.size, self.low, self.high = self._counts.agg(size, F.min("value"), F.max("value")).first()
+
+    def quantiles(self, *shares: float) -> list[float | None]:
+        """Exact quantiles, interpolated linearly between neighbours; null without values.
+
+        Spark's exact ``percentile`` gathers all distinct values in one task; this ranks them in place.
+        """
+        if not self.size:
+            return [None] * len(shares)
+        positions = [share * (self.size - 1) for share in shares]
+
+        def value_at(index: int) -> Column:
+            return F.min(F.when(F.col("rows_so_far") > index, F.col("value")))
+
+        ranked = with_running_total(self._counts, ["value"], "rows", "rows_so_far")
+        neighbours = [F.array(value_at(math.floor(at)), value_at(math.ceil(at))) for at in positions]
+        found = ranked.agg(*neighbours).first()
+        return [below + at % 1 * (above - below) for at, (below, above) in zip(positions, found)]
+
+    def above(self, threshold: float | None) -> DataFrame:
+        """One row whose ``rows_above`` counts the values strictly greater than a threshold."""
+        greater = self._counts.where(F.col("value") > threshold)
+        return greater.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_above"))
+
+    def suitable_bins(self) -> int:
+        """A number of bins by the Freedman-Diaconis rule, between Sturges' and twice the root of n."""
+        if self.low == self.high:
+            return 1
+        first_quartile, third_quartile = self.quantiles(0.25, 0.75)
+        width = 2 * (third_quartile - first_quartile) / math.cbrt(self.size)
+        by_spread = (self.high - self.low) / width if width else math.inf
+        return math.ceil(max(min(by_spread, 2 * math.sqrt(self.size)), math.log2(self.size) + 1))
+
+    def histogram(self, bins: int) -> DataFrame:
+        """Equal-width bins from minimum to maximum, empty ones included; one bin if all are equal."""
+        if self.low == self.high:
+            bins = min(self.size, 1)
+        low, span = (self.low, self.high - self.low) if self.size else (0.0, 0.0)
+        bin_of_value = F.least(F.floor(bins * (F.col("value") - low) / (span or 1)) + 1, F.lit(bins))
+        filled = self._counts.groupBy(bin_of_value.alias("id")).agg(F.sum("rows").alias("rows"))
+        bin_no = F.col("id")
+        return (
+            self._counts.sparkSession.range(1, bins + 1)
+            .join(filled, "id", "left")
+            .select(
+                bin_no.cast("int").alias("bin_no"),
+                (low + (bin_no - 1) * span / bins).alias("bin_low"),
+                (low + bin_no * span / bins).alias("bin_high"),
+                F.coalesce("rows", F.lit(0)).alias("row_count"),
+            )
         )
-    )
-
-
-def exact_quantile(df: DataFrame, column: str, share: float) -> DataFrame:
-    """One row: ``row_count``, the linearly interpolated ``quantile`` and the ``rows_above`` it.
-
-    Spark's exact ``percentile`` gathers all distinct values in one task; this ranks them in place.
-    """
-    counts = materialize(value_counts(df, column))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    position = share * (total - 1)
-    ranked = with_running_total(counts, ["value"], "rows", "rows_so_far")
-    neighbours = [
-        F.min(F.when(F.col("rows_so_far") > index, F.col("value")))
-        for index in (math.floor(position), math.ceil(position))
-    ]
-    below, above = ranked.agg(*neighbours).first()
-    quantile = F.lit(below + position % 1 * (above - below) if total else None).cast("double")
-    return counts.where(F.col("value") > quantile).agg(
-        F.lit(total).cast("bigint").alias("row_count"),
-        quantile.alias("quantile"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_above"),
-    )
 
 
 def bootstrap_mean(

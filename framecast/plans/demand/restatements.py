@@ -25,9 +25,14 @@ RESTATED_SCHEMA = (
 PRECEDENCE = ("received_at", "source_workbook_id")
 
 
-def workbook_figures(sheet_rows: DataFrame) -> DataFrame:
+def restated_panel(space: Workspace) -> KeyedTable:
+    """The panel's demand, with the workbook that last restated each figure."""
+    return space.keyed_table("restated_panel", PANEL_KEY, RESTATED_SCHEMA)
+
+
+def workbook_figures(rows: DataFrame) -> DataFrame:
     """Demand per workbook, series and month, by the same rules as the report's."""
-    figures = unpivot_months(kept_rows(sheet_rows))
+    figures = unpivot_months(kept_rows(rows))
     return unpack_years(sum_into_years(figures, ["workbook_id", *SERIES], "demand"), "demand")
 
 
@@ -108,7 +113,7 @@ def training_target_refresh(
 
 
 def _store_panel_and_figures(space: Workspace) -> tuple[KeyedTable, DataFrame]:
-    panel = space.keyed_table("restated_panel", PANEL_KEY, RESTATED_SCHEMA)
+    panel = restated_panel(space)
     unrestated = {"change_kind": F.lit("kept"), **{name: F.lit(None) for name in PRECEDENCE}}
     _, figures = side_by_side(
         space.spark,

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framecast.domain import MONTH, PANEL_KEY, TARGET, TIME_ORDER
+from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, TARGET, TIME_ORDER
 from framecast.functions.dates import month_number
 from framecast.ml.encoding import FOLDS
 from framecast.operators.ordering import leading_share
@@ -30,6 +30,18 @@ def is_train() -> Column:
     return F.col("split_name") == "train"
 
 
+def is_test() -> Column:
+    """Whether a row of a split table is a test row."""
+    return F.col("split_name") == "test"
+
+
+def with_embargo(split: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:
+    """Move to ``embargo`` the train rows that lie fewer than ``months`` before the first test month."""
+    first_test_month = split.where(is_test()).agg(F.min(MONTH)).scalar()
+    too_late = is_train() & (F.add_months(MONTH, months) > first_test_month)
+    return split.withColumn("split_name", F.when(too_late, "embargo").otherwise(F.col("split_name")))
+
+
 def month_fold() -> Column:
     """The fold of a row for out-of-fold encoding; consecutive months take turns."""
     return month_number(F.col(MONTH)) % FOLDS
@@ -39,3 +51,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows cut at exactly 80% in time order; the cut may fall inside a month."""
     targets = target_rows(Workspace(spark, data_dir)).select(*PANEL_KEY, TARGET)
     return with_split(materialize(targets))
+
+
+def embargoed_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chronological split, setting apart train rows whose target is unknown when testing starts."""
+    return with_embargo(chronological_split(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from framecast.domain import CATEGORY_SIGNALS, MONTH, SEASONS, TARGET
 from framecast.operators.joins import join_monthly
 from framecast.operators.profiling import stack_as_text
-from framecast.operators.statistics import bootstrap_mean, exact_quantile, histogram
+from framecast.operators.statistics import Distribution, bootstrap_mean
 from framecast.plans.demand.feed import booked_lines, monthly_totals
 from framecast.plans.demand.panel import monthly_demand
 from framecast.plans.demand.products import with_brand, with_market_position
@@ -90,13 +90,24 @@ def brand_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
     """The distribution of monthly demand in equal-width bins, outliers included."""
-    return histogram(monthly_demand(Workspace(spark, data_dir)), "demand", bins)
+    return Distribution(monthly_demand(Workspace(spark, data_dir)), "demand").histogram(bins)
+
+
+def training_demand_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of demand in the training rows, in as many bins as its spread calls for."""
+    demand = Distribution(target_rows(Workspace(spark, data_dir)), "demand")
+    return demand.histogram(demand.suitable_bins())
 
 
 def demand_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 99th percentile of monthly demand, and how many rows lie beyond it."""
-    panel = monthly_demand(Workspace(spark, data_dir))
-    return exact_quantile(panel, "demand", 0.99).withColumnRenamed("quantile", "p99_demand")
+    demand = Distribution(monthly_demand(Workspace(spark, data_dir)), "demand")
+    (percentile,) = demand.quantiles(0.99)
+    return demand.above(percentile).select(
+        F.lit(demand.size).cast("bigint").alias("row_count"),
+        F.lit(percentile).cast("double").alias("p99_demand"),
+        "rows_above",
+    )
 
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

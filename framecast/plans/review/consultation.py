@@ -11,14 +11,7 @@ from framecast.plans.demand.training import training_rows
 from framecast.plans.review.accuracy import with_context
 from framecast.plans.review.prompts import prompts_for, with_prompt
 from framecast.plans.review.replies import VERDICT, judge_replies, with_verdict
-from framecast.plans.review.respondents import (
-    HostedModel,
-    Respondent,
-    TextReviewer,
-    asking,
-    dry_run_reply,
-    replaying,
-)
+from framecast.plans.review.respondents import HostedModel, Respondent, TextReviewer, asking, dry_run_reply, replaying
 from framecast.sources.inputs import read_input
 from framecast.sources.scratch import materialize
 from framecast.sources.workspace import Workspace

@@ -8,14 +8,7 @@ from framecast.functions.dates import is_first_of_month
 from framecast.operators.dedupe import keep_last
 from framecast.operators.joins import join_monthly
 from framecast.operators.statistics import correlation
-from framecast.operators.timeseries import (
-    by_month,
-    lag_or_zero,
-    momentum,
-    months_away,
-    pct_change,
-    trailing_mean,
-)
+from framecast.operators.timeseries import by_month, lag_or_zero, momentum, months_away, pct_change, trailing_mean
 from framecast.plans.demand.feed import total_quantity, valid_lines
 from framecast.sources.inputs import read_input
 from framecast.sources.tables import KeyedTable

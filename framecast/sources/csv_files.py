@@ -27,15 +27,16 @@ def read_csv(
     path: str | list[str],
     schema: StructType | str | None = None,
     *,
+    infer_types: bool = True,
     multiline: bool = True,
 ) -> DataFrame:
     """Read CSV files; an empty field is null.
 
-    Without a schema, types are inferred in an extra pass and a saved row index is dropped.
+    Without a schema, a saved row index is dropped, and types are inferred in an extra pass if asked.
     With ``multiline``, fields may hold line breaks and each file is read by one task; turn it
     off to split large files that have none.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
     if schema is None:
-        return reader.csv(path, inferSchema=True).drop(*_INDEX_COLUMNS)
+        return reader.csv(path, inferSchema=infer_types).drop(*_INDEX_COLUMNS)
     return reader.csv(path, schema=schema, enforceSchema=False)

@@ -1,12 +1,12 @@
 """Reading a landing folder as a stream, running writers over it, and replaying stored tables."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from framecast.session import temporary_settings
 from framecast.sources.files import Folder
 from framecast.sources.inputs import INPUT_SCHEMAS
 from framecast.sources.tables import KeyedTable, Table
@@ -46,7 +46,7 @@ def for_each_batch(
     def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off, but the handler's joins need it to
         # split hot keys.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(batch, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", space.out.child("checkpoints", name))
@@ -83,7 +83,7 @@ def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[Stre
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    with _settings(spark, unset):
+    with temporary_settings(spark, unset):
         return [writer.start() for writer in writers]
 
 
@@ -119,19 +119,3 @@ def replay(space: Workspace, table: str, writers: Writers, deliveries: int = DEL
         catch_up(space.spark, ready)
     if not undelivered:
         catch_up(space.spark, ready)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -44,7 +44,7 @@ QUANTITIES = [
 REPLIES = [
     *[f'{{"Adjusted_Prediction": {quantity}, "Reasoning": "why"}}' for quantity in QUANTITIES],
     *[None, "", "  ", "no braces", "{}", "} {", "{", '{"Adjusted_Prediction": 5', '{"Reasoning": "same"}'],
-    'Well:\r\n```json\n{\n "Adjusted_Prediction": 9,\n "Reasoning": "a {b} \\"c\\"\\n\\u00e9\\\\"\n}\n``` done',
+    'So:\r\n```json\n{\n "Adjusted_Prediction": 9,\n "Reasoning": "a {b} \\"c\\"\\n\\u00e9\\\\"\n}\n``` ok',
     '{"Adjusted_Prediction": 1} {"Adjusted_Prediction": 2}',
     '{"Adjusted_Prediction": 1}, {"Adjusted_Prediction": 2}',
     '[{"Adjusted_Prediction": 1}] or {}',
@@ -61,7 +61,8 @@ REPLIES = [
     '{"Adjusted_Prediction": 1, "Reasoning": unquoted}',
     '{"Adjusted_Prediction": 1, "Reasoning": "bad \\x escape"}',
     "{'Adjusted_Prediction': 1}",
-    *['"', '""', ' a,"b" \\', "\\", '\\"', "\r", "\n", "a\rb\r\nc\n", "#x", "null", "\\N", "\x00", "x" * 20_000],
+    *['"', '""', ' a,"b" \\', "\\", '\\"', "\r", "\n", "a\rb\r\nc\n", "#x", "null", "\\N", "\x00"],
+    "x" * 20_000,
 ]
 
 
@@ -135,7 +136,8 @@ def _lines(rng, products):
 
 def _workbooks(rng, products):
     def content(offsets, **options):
-        rows = [[*product, *[rng.choice([0, 3, 8.5, "n/a", None]) for _ in offsets]] for product in products[:20]]
+        figures = [0, 3, 8.5, "n/a", None]
+        rows = [[*product, *[rng.choice(figures) for _ in offsets]] for product in products[:20]]
         header = [None] * 7 + [label(offset) for offset in offsets]
         return workbook({"Notes": [["x"]], "Brand View": [["Title"], header, *rows, rows[0]]}, **options)
 
@@ -171,7 +173,7 @@ def _catalog(rng):
         "MATERIALCODE1": ["TITANIUM", "REC METAL-STAINLESS 2", "METAL ALLOY", "metal", "", None],
         "FRAMECONSTRUCTION": ["Full rim", "Semi-rimless", "FULL RIM", "Semi-rimless Full rim", None],
         "SUNOPTICAL": ["SUN", "optical", None],
-        "RELEASEDATE": [*ODD_DATES, f"Late{NO_BREAK}2023-05-20 \n", "2023-05-01 maybe", "Drop\t6/1/2023", None],
+        "RELEASEDATE": [*ODD_DATES, f"On{NO_BREAK}2023-05-20 \n", "2023-05-01 maybe", "On\t6/1/2023", None],
         "RETIREDATE": [None],
         "NET.`WT`": ["1.5"],
         "BRAND_NAME": ["own column"],
@@ -220,7 +222,8 @@ def _replies(rng, forecast_count):
     replies = [(number, number, times[0], text, None) for number, text in enumerate(REPLIES)]
     for number in range(1000, 1500):
         error = rng.choice([*[None] * 10, "", 'timed "out",\nagain'])
-        replies.append((number, rng.randrange(forecast_count + 20), rng.choice(times), rng.choice(REPLIES), error))
+        forecast_id = rng.randrange(forecast_count + 20)
+        replies.append((number, forecast_id, rng.choice(times), rng.choice(REPLIES), error))
     return replies + rng.sample(replies, 40)
 
 

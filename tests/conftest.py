@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from framecast.session import get_session
+from framecast.session import get_session, temporary_settings
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -45,3 +45,10 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over several partitions, as large ones would be."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

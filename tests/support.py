@@ -119,7 +119,10 @@ def workbook_of_xml(sheets, shared_items=""):
     main, kinds = f"{schemas}/spreadsheetml/2006/main", f"{schemas}/officeDocument/2006/relationships"
 
     def links(*targets):
-        items = [f'<Relationship Id="r{i}" Type="{kinds}/{k}" Target="{t}"/>' for i, (k, t) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{index}" Type="{kinds}/{kind}" Target="{target}"/>'
+            for index, (kind, target) in enumerate(targets)
+        ]
         return f'<Relationships xmlns="{schemas}/package/2006/relationships">{"".join(items)}</Relationships>'
 
     files = [f"worksheets/sheet{len(sheets) - index}.xml" for index in range(len(sheets))]
