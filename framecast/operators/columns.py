@@ -1,4 +1,6 @@
-"""Column names."""
+"""Choosing and renaming columns by their names."""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,3 +11,14 @@ def normalize_names(df: DataFrame) -> DataFrame:
     if clashes := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"columns differ only in case or padding: {', '.join(clashes)}")
     return df.toDF(*names)
+
+
+def matching_names(
+    names: Iterable[str], *, prefixes: Sequence[str] = (), parts: Sequence[str] = (), exact: Sequence[str] = ()
+) -> tuple[str, ...]:
+    """The names that start with, contain or equal one of the given texts, once each and in order."""
+    return tuple(
+        name
+        for name in dict.fromkeys(names)
+        if name.startswith(tuple(prefixes)) or any(part in name for part in parts) or name in exact
+    )

@@ -25,12 +25,12 @@ def lookup(
     return joined.drop("_key_hash")
 
 
-def join_monthly(facts: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Left-join a table of numbers that has one row per month.
+def join_monthly(facts: DataFrame, monthly: DataFrame, how: str = "left") -> DataFrame:
+    """Join a table of numbers that has one row per month.
 
     The calendar bounds such a table, at twelve rows a year, so it is always broadcast.
     """
-    return facts.join(F.broadcast(monthly), MONTH, "left")
+    return facts.join(F.broadcast(monthly), MONTH, how)
 
 
 def with_group_size(df: DataFrame, key: Sequence[str], name: str) -> DataFrame:

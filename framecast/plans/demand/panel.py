@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from framecast.domain import MONTH, PANEL_KEY, SERIES
 from framecast.functions.text import UNKNOWN
+from framecast.operators.concurrency import side_by_side
 from framecast.operators.joins import join_monthly
 from framecast.operators.ordering import with_position
 from framecast.operators.profiling import count_where, null_conditions
@@ -27,6 +28,9 @@ ENRICHED_SCHEMA = f"{PANEL_SCHEMA}, brand_tier string, lookalike_id string, {SIG
 GRID = ("region_code", "grid_value")
 WITHIN_GRID = (MONTH, "collection_code", "brand_line", "material_no", "style_code", "style_text")
 
+# Spark numbers its files with five digits, so more than this would not sort by name.
+MAX_EXPORT_FILES = 100_000
+
 
 def yearly_demand(report: DataFrame) -> DataFrame:
     """A report's figures summed per series and month, packed as one row per series and year."""
@@ -64,12 +68,16 @@ def quality_conditions() -> dict[str, Column]:
 
 def store_panel(space: Workspace) -> DataFrame:
     """Build and store the panel, and report dropped rows, nulls, zeros and unknown labels."""
-    panel = space.table("panel", PANEL_SCHEMA).replace(described_demand(space))
     dropped = judge_rows(space.input("demand_report")).where(F.col("verdict") != "kept")
+    panel, dropped_counts = side_by_side(
+        space.spark,
+        lambda: space.table("panel", PANEL_SCHEMA).replace(described_demand(space)),
+        dropped.groupBy("verdict").count().collect,
+    )
     counts = panel.agg(*count_where(quality_conditions() | null_conditions(panel))).first()
     space.report(
         "panel",
-        dropped_rows=dict(dropped.groupBy("verdict").count().collect()),
+        dropped_rows=dict(dropped_counts),
         quality={name: counts[name] for name in quality_conditions()},
         nulls={name: counts[name] for name in panel.columns},
     )
@@ -84,11 +92,14 @@ def stored_panel(space: Workspace) -> DataFrame:
 
 def store_enriched(space: Workspace) -> DataFrame:
     """Enrich the stored panel, store the result and report the signal files that were skipped."""
-    audit = audit_signal_files(space.input("trend_files"))
-    skipped = audit.where(F.col("verdict") != "usable").select("file_name", "verdict")
-    space.set_aside("skipped_signal_files", skipped)
-    enriched = enrich(stored_panel(space), monthly_signals(space))
-    return space.table("enriched_panel", ENRICHED_SCHEMA).replace(enriched)
+
+    def checked_signals() -> DataFrame:
+        audit = audit_signal_files(space.input("trend_files")).select("file_name", "verdict")
+        space.set_aside("skipped_signal_files", audit.where(F.col("verdict") != "usable"))
+        return space.table("monthly_signals").replace(monthly_signals(space))
+
+    panel, signals = side_by_side(space.spark, lambda: stored_panel(space), checked_signals)
+    return space.table("enriched_panel", ENRICHED_SCHEMA).replace(enrich(panel, signals))
 
 
 def stored_enriched(space: Workspace) -> DataFrame:
@@ -107,10 +118,14 @@ def demand_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store_enriched(Workspace(spark, data_dir, out_dir))
 
 
-def sorted_panel_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sorted_panel_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rows_per_file: int = 100_000
+) -> DataFrame:
     """Export the panel by region, grid value and month, as CSV files whose names keep that order."""
     space = Workspace(spark, data_dir, out_dir)
     numbered = with_position(monthly_demand(space), [*GRID, *WITHIN_GRID], "row_position")
     rows = numbered.select("row_position", *PANEL_KEY, "demand")
-    space.export("sorted_panel").replace(rows.orderBy("row_position"))
+    files = min(rows.count() // rows_per_file + 1, MAX_EXPORT_FILES)
+    in_order = rows.repartitionByRange(files, "row_position").sortWithinPartitions("row_position")
+    space.export("sorted_panel").replace(in_order)
     return rows

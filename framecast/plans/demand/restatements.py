@@ -51,18 +51,16 @@ def restate(panel: KeyedTable, figures: DataFrame, files: DataFrame) -> None:
     """
     dated = lookup(figures, files.select("workbook_id", "received_at"), ["workbook_id"], "inner")
     dated = dated.withColumnRenamed("workbook_id", "source_workbook_id")
-    winners = keep_last(dated, PANEL_KEY, PRECEDENCE)
-    stored = panel.read().select(*PANEL_KEY, "change_kind")
-    change_kind = F.when(F.col("change_kind") != "inserted", "updated").otherwise("inserted")
-    changes = winners.join(stored, list(PANEL_KEY), "left").withColumn("change_kind", change_kind)
-    panel.upsert(changes, newer_by=PRECEDENCE)
+    change_kind = F.when(F.col("stored.change_kind") != "inserted", "updated").otherwise("inserted")
+    panel.upsert_newer(keep_last(dated, PANEL_KEY, PRECEDENCE), PRECEDENCE, {"change_kind": change_kind})
 
 
 def changed_targets(targets: DataFrame, panel: DataFrame, restated: DataFrame) -> DataFrame:
     """The targets that are new or differ from the stored ones; only restated series are redone."""
-    touched = panel.join(restated.select(*SERIES).distinct(), list(SERIES), "left_semi")
-    new = with_known_target(touched).select(*PANEL_KEY, F.col(TARGET).alias("new_demand_4m"))
-    old = targets.withColumnRenamed(TARGET, "old_demand_4m")
+    series = restated.select(*SERIES).distinct()
+    old = targets.join(series, list(SERIES), "left_semi").withColumnRenamed(TARGET, "old_demand_4m")
+    rebuilt = with_known_target(panel.join(series, list(SERIES), "left_semi"))
+    new = rebuilt.select(*PANEL_KEY, F.col(TARGET).alias("new_demand_4m"))
     differs = F.abs(F.col("new_demand_4m") - F.col("old_demand_4m")) > TOLERANCE
     return (
         new.join(old, list(PANEL_KEY), "left")

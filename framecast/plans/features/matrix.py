@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framecast.domain import PANEL_KEY, SEASONS, TARGET, TERM_SIGNALS
+from framecast.domain import PANEL_KEY, SEASONS, SIGNALS, TARGET
 from framecast.functions.quantities import floor_zero
 from framecast.ml.encoding import LinearFeatures, Standardizer, TargetEncoder, Vocabulary
 from framecast.ml.linear import LABEL
+from framecast.operators.columns import matching_names
 from framecast.plans.demand.training import training_columns
 from framecast.plans.features.split import is_train, month_fold, with_split
 from framecast.sources.workspace import Workspace
 
-NUMERIC = (*TERM_SIGNALS, *SEASONS)
+# A term signal or season flag that is added to the vocabulary becomes a feature by its name.
+NUMERIC = matching_names([*SIGNALS, *SEASONS], prefixes=["trend_", "is_"])
 CODED = ("lookalike_id", "style_text")
 ONE_HOT = ("brand_tier", "shape", "frame_type", "color_base", "color_finish", "material")
 

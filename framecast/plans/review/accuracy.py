@@ -1,12 +1,14 @@
 """Issued forecasts set against the demand that followed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framecast.domain import MONTH, PANEL_KEY, TARGET
 from framecast.functions.quantities import error_metrics, floor_zero
 from framecast.functions.text import MISSING
-from framecast.operators.joins import lookup
+from framecast.operators.joins import join_monthly, lookup
 from framecast.operators.ordering import extremes
 from framecast.operators.profiling import stack_as_text
 from framecast.plans.demand.products import with_brand
@@ -31,16 +33,17 @@ CONTEXT = (
 FORECAST_LINE = ("forecast_id", "style_text", "region_code", MONTH, "forecast_quantity")
 
 
-def with_context(forecasts: DataFrame, training: DataFrame) -> DataFrame:
-    """Add the features and outcome of the training row with the same series and month, if any."""
-    joined = lookup(forecasts, training.select(*PANEL_KEY, *CONTEXT), PANEL_KEY)
-    return joined.select(*forecasts.columns, *CONTEXT)
+def with_context(forecasts: DataFrame, training: DataFrame, columns: Sequence[str] = CONTEXT) -> DataFrame:
+    """Add columns of the training row with the same series and month; they are null if there is none."""
+    # Plans cover few of the training months, so the others are dropped before the large shuffle.
+    planned_months = forecasts.select(MONTH).distinct()
+    context = join_monthly(training.select(*PANEL_KEY, *columns), planned_months, "left_semi")
+    return lookup(forecasts, context, PANEL_KEY).select(*forecasts.columns, *columns)
 
 
 def settled_forecasts(space: Workspace) -> DataFrame:
     """The issued forecasts whose four months have passed, with their actual demand."""
-    outcomes = target_rows(space).select(*PANEL_KEY, TARGET)
-    return lookup(space.input("issued_forecasts"), outcomes, PANEL_KEY, "inner")
+    return with_context(space.input("issued_forecasts"), target_rows(space), [TARGET]).dropna(subset=TARGET)
 
 
 def forecast_context_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def current_interest(exports: DataFrame) -> DataFrame:
 
 def load_exports(table: KeyedTable, exports: DataFrame) -> None:
     """Merge exports into the stored interest. They may come in any order, or twice."""
-    table.upsert(current_interest(exports), newer_by=["export_id"])
+    table.upsert_newer(current_interest(exports), ["export_id"])
 
 
 def search_interest_upsert(

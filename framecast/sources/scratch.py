@@ -56,9 +56,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    """Compute and cache ``df`` for the length of a block, which also gives the planner its true size.
+
+    Its lineage stays, so lost parts are recomputed.
+    """
     df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

@@ -1,14 +1,15 @@
 """Stored tables whose writes either happen completely or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framecast.operators.dedupe import keep_last
 from framecast.sources.csv_files import read_csv, write_csv
+from framecast.sources.scratch import cached
 from framecast.sources.versions import FULL, Versions
 
 
@@ -98,20 +99,29 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_patches = max_patches
 
-    def upsert(self, changes: DataFrame, newer_by: Sequence[str] = ()) -> None:
-        """Insert or replace rows; ``changes`` has one row per key.
-
-        With ``newer_by``, a row replaces the stored one only if it is greater in those columns,
-        nulls being least. The result then does not depend on the order or repetition of loads.
-        """
-        if newer_by and self.exists():
-            stored = self.read().select(*self.key, F.struct(*newer_by).alias("_stored"))
-            is_newer = F.col("_stored").isNull() | (F.struct(*newer_by) > F.col("_stored"))
-            changes = changes.join(stored, self.key, "left").where(is_newer).select(changes.columns)
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows; ``changes`` has one row per key."""
         self._commit(changes, "patch")
         if len(self.versions.live()) > self.max_patches:
             self.replace(self.read())
 
+    def upsert_newer(
+        self, changes: DataFrame, recency: Sequence[str], derived: Mapping[str, Column] | None = None
+    ) -> None:
+        """Upsert the rows that are new or greater in ``recency`` than the stored ones, null being least.
+
+        The result does not depend on the order or repetition of loads. ``derived`` columns are added
+        first and may read the replaced row from the struct ``stored``, which is null for a new key.
+        """
+        with cached(changes):
+            # If Spark measures the change as small, it finds the affected rows without a shuffle.
+            affected = self.read().join(changes, self.key, "left_semi")
+            values = F.struct([name for name in affected.columns if name not in self.key])
+            paired = changes.join(affected.select(*self.key, values.alias("stored")), self.key, "left")
+            is_newer = F.struct(*recency) > F.struct([f"stored.{name}" for name in recency])
+            newer = paired.where(F.col("stored").isNull() | is_newer)
+            self.upsert(newer.withColumns(dict(derived or {})).drop("stored"))
+
     def _combine(self, paths: list[str]) -> DataFrame:
         base = self._scan(paths[:1])
         if len(paths) == 1:

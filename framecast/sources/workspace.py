@@ -15,6 +15,8 @@ from framecast.sources.versions import Versions
 
 log = logging.getLogger("framecast")
 
+REPORTED_EXAMPLES = 20
+
 
 class Workspace:
     """Where a job finds its raw tables and puts its tables, exports and reports.
@@ -59,6 +61,11 @@ class Workspace:
         self.out.write_text(f"reports/{name}.json", text + "\n")
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Store rows that a job could not use in ``quarantine/<name>`` and report their number."""
+        """Store rows that a job could not use in ``quarantine/<name>`` and report them.
+
+        The report gives their number and names a few by their first column.
+        """
         table = self.table(f"quarantine/{name}")
-        self.report(name, count=table.replace(rows).count(), stored_in=table.versions.live()[0])
+        stored = table.replace(rows)
+        examples = [value for (value,) in stored.select(stored.columns[0]).take(REPORTED_EXAMPLES)]
+        self.report(name, count=stored.count(), examples=examples, stored_in=table.versions.live()[0])

@@ -8,6 +8,7 @@ from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, SERIES
 from framecast.operators.joins import lookup
 from framecast.plans.demand.feed import monthly_totals, valid_lines
 from framecast.plans.review.replies import RECENCY, judge_replies, latest_replies
+from framecast.sources.scratch import cached
 from framecast.sources.tables import KeyedTable
 from framecast.sources.workspace import Workspace
 from framecast.streaming.lines import first_arrivals
@@ -44,7 +45,9 @@ def forecast_tracking_writers(space: Workspace, lines: DataFrame) -> list[DataSt
         table.replace(_progress(forecasts.withColumns({"demand": F.lit(0), "line_count": F.lit(0)})))
 
     def update(changed: DataFrame, _: int) -> None:
-        table.upsert(_progress(lookup(forecasts, changed, PANEL_KEY, "inner")))
+        # The state advances only as the batch is read, which a join alone might skip.
+        with cached(changed):
+            table.upsert(_progress(lookup(forecasts, changed, PANEL_KEY, "inner")))
 
     first, last = forecasts.agg(F.min(MONTH), F.max(MONTH)).first()
     earlier = F.array([F.add_months(MONTH, -back) for back in range(1, HORIZON_MONTHS + 1)])
@@ -60,7 +63,7 @@ def review_override_writers(space: Workspace, replies: DataFrame) -> list[DataSt
     forecasts, table = space.input("issued_forecasts"), review_overrides(space)
 
     def update(batch: DataFrame, _: int) -> None:
-        table.upsert(judge_replies(latest_replies(batch), forecasts), newer_by=RECENCY)
+        table.upsert_newer(judge_replies(latest_replies(batch), forecasts), RECENCY)
 
     return [for_each_batch(space, "review_overrides", replies, update)]
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from framecast.operators import ordering, timeseries
-from framecast.operators.columns import normalize_names
+from framecast.operators.columns import matching_names, normalize_names
 from framecast.operators.guards import collect_at_most, require_same_row_count
 from framecast.operators.statistics import Distribution, bootstrap_mean
 from framecast.plans.forecasting.training_logs import early_stopping
@@ -138,3 +138,9 @@ def test_normalised_names_may_not_clash(spark):
     assert normalize_names(pair.toDF(" Shape", "net.wt ")).columns == ["SHAPE", "NET.WT"]
     with pytest.raises(ValueError, match="SHAPE"):
         normalize_names(pair.toDF(" Shape", "shape"))
+
+
+def test_features_are_chosen_by_name_once_each_and_in_order():
+    names = ["x_lag3", "Is_other", "trend_a_lag3", "glasses", "glasses_3m_avg", "is_summer", "x_lag3"]
+    chosen = matching_names(names, prefixes=["trend_", "is_"], parts=["_lag"], exact=["glasses"])
+    assert chosen == ("x_lag3", "trend_a_lag3", "glasses", "is_summer")

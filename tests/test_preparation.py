@@ -63,7 +63,7 @@ def test_unusable_inputs_are_all_named_before_anything_is_written(spark, tmp_pat
 @pytest.mark.usefixtures("many_partitions")
 def test_exported_files_in_name_order_hold_the_rows_in_order(spark, small_dir, awkward_dir, out_dir):
     sorted_panel_export(spark, small_dir, out_dir)
-    expected = sorted(rows_of(sorted_panel_export(spark, awkward_dir, out_dir)))
+    expected = sorted(rows_of(sorted_panel_export(spark, awkward_dir, out_dir, rows_per_file=100)))
     (folder,) = Workspace(spark, awkward_dir, out_dir).export("sorted_panel").versions.live()
     files, found = sorted(Path(folder).glob("*.csv")), []
     for file in files:

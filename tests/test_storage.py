@@ -62,7 +62,7 @@ def test_conditional_upserts_do_not_depend_on_order_or_repeats(spark, out_dir, o
     loads = [[(1, "old", None), (2, "only", 1)], [(1, "mid", 2), (3, "x", 2)], [(1, None, 3)]]
     table = KeyedTable(spark, out_dir, ["id"], SCHEMA)
     for index in order:
-        table.upsert(frame(spark, *loads[index]), newer_by=["version"])
+        table.upsert_newer(frame(spark, *loads[index]), ["version"])
     assert_same_rows(table.read(), [(1, None, 3), (2, "only", 1), (3, "x", 2)])
 
 
