@@ -48,6 +48,32 @@ def unpack_years(years: DataFrame, value: str) -> DataFrame:
     return slots.where(F.col(value).isNotNull()).select(*others, month_start.alias(MONTH), value)
 
 
+def into_histories(years: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Turn the rows of ``sum_into_years`` into one row per key, whose ``history`` lists its months in order."""
+
+    def months_of(year: Column) -> Column:
+        def dated(total: Column, slot: Column) -> Column:
+            return F.struct(F.make_date(year["year"], slot + 1, F.lit(1)).alias(MONTH), total.alias(value))
+
+        return F.filter(F.transform(year[value], dated), lambda month: month[value].isNotNull())
+
+    history = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("year", value))), months_of))
+    # A key has one row per year by now, so there is nothing to gain from combining before the shuffle.
+    return years.repartition(*key).groupBy(*key).agg(history.alias("history"))
+
+
+def unpack_with_forward_sum(histories: DataFrame, value: str, rows: int, name: str) -> DataFrame:
+    """One row per month of a history that has ``rows`` later ones, with their sum as ``name``.
+
+    This equals ``forward_sum`` without its nulls, but needs neither a sort nor a window.
+    """
+    others = [column for column in histories.columns if column != "history"]
+    months = histories.select("*", F.posexplode_outer("history").alias("place", "month"))
+    later = [F.get("history", F.col("place") + step)[value] for step in range(1, rows + 1)]
+    is_known = F.col("place") + rows < F.size("history")
+    return months.where(is_known).select(*others, "month.*", reduce(operator.add, later).alias(name))
+
+
 def densify(totals: DataFrame, key: Sequence[str], value: str, months: DataFrame) -> DataFrame:
     """Give every series a row for each month of ``months``, with 0 where it has no total."""
     calendar = months.agg(F.collect_set(MONTH)).scalar()

@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, SEASONS, SERIES, STYLE_ATTRIBUTES, TARGET
 from framecast.functions.dates import season_flags
 from framecast.operators.guards import require_same_row_count
+from framecast.operators.joins import join_monthly
 from framecast.operators.ordering import with_blockwise_forward_sum
-from framecast.operators.timeseries import by_month, forward_sum, unpack_years
+from framecast.operators.timeseries import by_month, forward_sum, into_histories, unpack_with_forward_sum
 from framecast.plans.demand.panel import (
     ENRICHED_SCHEMA,
     GRID,
     WITHIN_GRID,
-    enrich,
     monthly_demand,
     stored_enriched,
     yearly_demand,
 )
-from framecast.plans.demand.products import load_color_rules, with_product_attributes, with_style_attributes
+from framecast.plans.demand.products import (
+    load_color_rules,
+    with_market_position,
+    with_product_attributes,
+    with_style_attributes,
+)
 from framecast.plans.signals.monthly import monthly_signals
 from framecast.sources.scratch import materialize
 from framecast.sources.workspace import Workspace
@@ -45,19 +50,19 @@ def with_style_and_season(df: DataFrame, styles: DataFrame) -> DataFrame:
 
 def target_rows(space: Workspace) -> DataFrame:
     """The training table's keys, demand and target, computed from the report."""
-    return with_known_target(unpack_years(_years_by_series(space), "demand"))
+    return unpack_with_forward_sum(_histories(space), "demand", HORIZON_MONTHS, TARGET)
 
 
 def described_target_rows(space: Workspace) -> DataFrame:
-    """The rows of ``target_rows`` with their product attributes."""
+    """The rows of ``target_rows`` with product attributes, tier and lookalike key, derived once per series."""
     rules = load_color_rules(space.input("color_rules"))
-    years = with_product_attributes(_years_by_series(space), rules)
-    return with_known_target(unpack_years(years, "demand"))
+    described = with_market_position(with_product_attributes(_histories(space), rules))
+    return unpack_with_forward_sum(described, "demand", HORIZON_MONTHS, TARGET)
 
 
 def training_rows(space: Workspace) -> DataFrame:
     """The whole training table as one plan over the raw tables, with no stored stage between."""
-    enriched = enrich(described_target_rows(space), monthly_signals(space))
+    enriched = join_monthly(described_target_rows(space), monthly_signals(space))
     return with_style_and_season(enriched, space.input("frame_styles"))
 
 
@@ -66,9 +71,8 @@ def training_columns(space: Workspace, *columns: str) -> DataFrame:
     return materialize(training_rows(space).select(*dict.fromkeys([*PANEL_KEY, TARGET, *columns])))
 
 
-def _years_by_series(space: Workspace) -> DataFrame:
-    """Bring each series together while still packed, which spares the target's window a shuffle."""
-    return yearly_demand(space.input("demand_report")).repartition(*SERIES)
+def _histories(space: Workspace) -> DataFrame:
+    return into_histories(yearly_demand(space.input("demand_report")), SERIES, "demand")
 
 
 def store_training(space: Workspace) -> DataFrame:

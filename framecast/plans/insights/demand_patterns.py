@@ -9,7 +9,7 @@ from framecast.operators.profiling import stack_as_text
 from framecast.operators.statistics import Distribution, bootstrap_mean
 from framecast.plans.demand.feed import booked_lines, monthly_totals
 from framecast.plans.demand.panel import monthly_demand
-from framecast.plans.demand.products import with_brand, with_market_position
+from framecast.plans.demand.products import with_brand
 from framecast.plans.demand.training import described_target_rows, target_rows, with_style_and_season
 from framecast.plans.features.advanced import with_sibling_density
 from framecast.plans.signals.exports import signal_readings
@@ -72,6 +72,7 @@ def demand_vs_signal(
     """Total demand per month beside one term's search interest, by default benefit-funded glasses."""
     space = Workspace(spark, data_dir)
     totals = monthly_demand(space).groupBy(MONTH).agg(F.sum("demand").alias("total_demand"))
+    # One row per month is left, so numbering them in a single window is cheap.
     month_no = F.row_number().over(Window.orderBy(MONTH)).alias("month_no")
     interest = term_signals(signal_readings(space.input("trend_files")), [signal])
     return join_monthly(totals.select(MONTH, month_no, "total_demand"), interest)
@@ -132,9 +133,8 @@ def bootstrap_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cannibalization_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how four-month demand per frame varies with the number of its lookalikes."""
-    rows = with_market_position(described_target_rows(Workspace(spark, data_dir)))
     points = (
-        with_sibling_density(rows)
+        with_sibling_density(described_target_rows(Workspace(spark, data_dir)))
         .groupBy("region_code", "sibling_density")
         .agg(
             F.count("*").alias("row_count"),

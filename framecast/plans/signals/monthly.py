@@ -23,7 +23,8 @@ SIGNAL_SCHEMA = ", ".join(
 def category_signals(trends: DataFrame) -> DataFrame:
     """One row per month with each category's interest, trailing mean and percent change.
 
-    The change looks at the next month, so it describes the past and must not feed a model.
+    The change looks at the next month, so it describes the past and must not feed a model. The
+    windows need no key, because they run over one row per month.
     """
     dated = trends.withColumn(MONTH, parse_date(F.col("time_text"))).drop("time_text")
     months = keep_first(dated.where(is_first_of_month(F.col(MONTH))), [MONTH], ["row_no"])

@@ -2,8 +2,8 @@
 
 import json
 import logging
+import threading
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +27,15 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir)
-        self._out_dir = out_dir
+        self._out = Folder(spark, out_dir) if out_dir else None
+        self._lock = threading.Lock()
 
-    @cached_property
+    @property
     def out(self) -> Folder:
-        """The output folder."""
-        return Folder(self.spark, self._out_dir) if self._out_dir else scratch_folder(self.spark)
+        """The output folder. A scratch folder is made on first use, and only once among threads."""
+        with self._lock:
+            self._out = self._out or scratch_folder(self.spark)
+            return self._out
 
     def input(self, name: str) -> DataFrame:
         """A raw input table."""
