@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from framecast.domain import PANEL_KEY, SEASONS, SIGNALS, TARGET
 from framecast.functions.quantities import floor_zero
-from framecast.ml.encoding import LinearFeatures, Standardizer, TargetEncoder, Vocabulary
+from framecast.ml.encoding import LinearFeatures, Standardizer, Vocabulary
 from framecast.ml.linear import LABEL
+from framecast.ml.target_encoding import TargetEncoder
 from framecast.operators.columns import matching_names
 from framecast.plans.demand.training import training_columns
 from framecast.plans.features.split import is_train, month_fold, with_split

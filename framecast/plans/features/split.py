@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, TARGET, TIME_ORDER
 from framecast.functions.dates import month_number
-from framecast.ml.encoding import FOLDS
+from framecast.ml.target_encoding import FOLDS
 from framecast.operators.ordering import leading_share
 from framecast.plans.demand.training import target_rows
 from framecast.sources.scratch import materialize

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framecast.domain import CATEGORY_SIGNALS, MONTH, SEASONS, TARGET
+from framecast.functions.dates import season_flags
+from framecast.functions.quantities import floor_zero
 from framecast.operators.joins import join_monthly
+from framecast.operators.ordering import with_running_total
 from framecast.operators.profiling import stack_as_text
 from framecast.operators.statistics import Distribution, bootstrap_mean
 from framecast.plans.demand.feed import booked_lines, monthly_totals
@@ -15,6 +18,7 @@ from framecast.plans.features.advanced import with_sibling_density
 from framecast.plans.signals.exports import signal_readings
 from framecast.plans.signals.monthly import category_signals, term_signals
 from framecast.sources.inputs import read_input
+from framecast.sources.scratch import materialize
 from framecast.sources.workspace import Workspace
 
 COMPARED_ATTRIBUTES = (
@@ -28,6 +32,10 @@ COMPARED_ATTRIBUTES = (
 )
 NORMAL_95 = 1.96
 
+# The shares of all demand that the styles of class A, and of classes A and B, cover.
+CLASS_A_PCT = 80
+CLASS_B_PCT = 95
+
 PERCENTILES = (50, 90, 99)
 # The estimated percentiles are off by at most one ten-thousandth of a region's rows.
 PERCENTILE_ACCURACY = 10_000
@@ -66,6 +74,38 @@ def segment_signal_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_monthly(means, signals.select(MONTH, *CATEGORY_SIGNALS))
 
 
+def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calendar month's mean demand relative to its segment's, beside the season flags it raises.
+
+    A month far from 1 that raises no flag is a season that the models cannot see.
+    """
+    panel = with_brand(monthly_demand(Workspace(spark, data_dir))).withColumns(season_flags(F.col(MONTH)))
+    months = panel.groupBy("segment", F.month(MONTH).alias("month_of_year"), *SEASONS).agg(
+        F.count("*").alias("row_count"), F.sum("demand").alias("total")
+    )
+    return _with_relative_mean(months, "segment", "mean_demand", "seasonal_index")
+
+
+def style_volume_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Styles by falling demand, classed A, B or C by how much of all demand the larger ones make up.
+
+    Class A is where a forecast error costs most. Styles with net returns count as having no demand.
+    """
+    panel = monthly_demand(Workspace(spark, data_dir))
+    styles = panel.groupBy("style_code").agg(F.sum("demand").alias("total_demand"))
+    volumes = materialize(styles.withColumn("volume", floor_zero(F.col("total_demand"))))
+    all_volume = volumes.agg(F.sum("volume")).scalar()
+    largest_first = volumes.withColumn("rank_key", -F.col("total_demand"))
+    ranked = with_running_total(largest_first, ["rank_key", "style_code"], "volume", "so_far")
+    larger_pct = F.try_divide(100 * (F.col("so_far") - F.col("volume")), all_volume)
+    volume_class = F.when(larger_pct < CLASS_A_PCT, "A").when(larger_pct < CLASS_B_PCT, "B").otherwise("C")
+    return ranked.select(
+        *styles.columns,
+        F.try_divide(100 * F.col("so_far"), all_volume).alias("cumulative_pct"),
+        volume_class.alias("volume_class"),
+    )
+
+
 def demand_vs_signal(
     spark: SparkSession, data_dir: str, *, signal: str = "trend_benefit_eyewear"
 ) -> DataFrame:
@@ -142,13 +182,15 @@ def cannibalization_curve(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(TARGET).alias("total"),
         )
     )
-    region = Window.partitionBy("region_code")
-    region_mean = F.sum("total").over(region) / F.sum("row_count").over(region)
-    return (
-        points.withColumn("mean_demand_4m", F.col("total") / F.col("row_count"))
-        .withColumn("relative_demand", F.try_divide("mean_demand_4m", region_mean))
-        .drop("total")
-    )
+    return _with_relative_mean(points, "region_code", "mean_demand_4m", "relative_demand")
+
+
+def _with_relative_mean(groups: DataFrame, within: str, mean: str, relative: str) -> DataFrame:
+    """Turn each group's ``total`` into its mean, and set that against the mean of the larger group."""
+    larger = Window.partitionBy(within)
+    larger_mean = F.sum("total").over(larger) / F.sum("row_count").over(larger)
+    means = groups.withColumn(mean, F.col("total") / F.col("row_count"))
+    return means.withColumn(relative, F.try_divide(mean, larger_mean)).drop("total")
 
 
 def _branded_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framecast.domain import MONTH, PANEL_KEY, TARGET
-from framecast.functions.quantities import error_metrics, floor_zero
+from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, SERIES, TARGET
+from framecast.functions.quantities import error_metrics, floor_zero, mae
 from framecast.functions.text import MISSING
 from framecast.operators.joins import join_monthly, lookup
 from framecast.operators.ordering import extremes
 from framecast.operators.profiling import stack_as_text
+from framecast.operators.timeseries import calendar_frame
 from framecast.plans.demand.products import with_brand
 from framecast.plans.demand.training import target_rows, training_rows
 from framecast.plans.review.prompts import QUOTED_SIGNALS
@@ -65,6 +66,30 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def naive_forecast_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, the issued plan's error beside that of two rules of thumb that need no model.
+
+    ``recent`` repeats the last four months, and ``last_year`` the coming four months of the year before.
+    Only forecasts for which both are known are compared. Positive ``skill`` means the plan beats both.
+    """
+
+    def demand_between(first: int, last: int) -> Column:
+        frame = calendar_frame(SERIES, first, last)
+        return F.when(F.count("demand").over(frame) == HORIZON_MONTHS, F.sum("demand").over(frame))
+
+    space = Workspace(spark, data_dir)
+    rules = {"recent": demand_between(1 - HORIZON_MONTHS, 0), "last_year": demand_between(-11, HORIZON_MONTHS - 12)}
+    compared = with_context(space.input("issued_forecasts"), target_rows(space).withColumns(rules), [TARGET, *rules])
+    errors = [mae(floor_zero(F.col(name)) - F.col(TARGET)).alias(f"{name}_mae") for name in ("plan", *rules)]
+    return (
+        compared.dropna(subset=list(rules))
+        .withColumnRenamed("forecast_quantity", "plan")
+        .groupBy("region_code")
+        .agg(F.count("*").alias("forecast_count"), *errors)
+        .withColumn("skill", 1 - F.try_divide("plan_mae", F.least("recent_mae", "last_year_mae")))
+    )
+
+
 def forecast_error_extremes(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The worst under-orders (``lowest``) and over-orders (``highest``) of the issued plan."""
     error = (F.col("forecast_quantity") - F.col(TARGET)).alias("forecast_error")

@@ -113,7 +113,7 @@ class HostedModel:
             "max_tokens": self.max_tokens,
             "messages": [{"role": "user", "content": prompt}],
         }
-        headers = {name: os.path.expandvars(value) for name, value in self.headers.items()}
+        headers = {name: os.path.expandvars(value).strip() for name, value in self.headers.items()}
         request = urllib.request.Request(
             self.url, json.dumps(body).encode(), {"Content-Type": "application/json", **headers}
         )

@@ -50,12 +50,12 @@ def test_only_the_monthly_signals_must_be_broadcast(spark, awkward_dir):
     assert_same_rows(training, expected)
 
 
-def test_monthly_rows_are_never_shuffled_on_the_way_to_the_target(spark, small_dir):
+def test_monthly_rows_are_never_shuffled_or_sorted_on_the_way_to_the_target(spark, small_dir):
     space = Workspace(spark, small_dir)
     assert executed_plan(monthly_demand(space)).count("Exchange hashpartitioning") == 1
-    after_unpacking = executed_plan(target_rows(space)).split("Generate posexplode")[0]
-    assert "Window" in after_unpacking
+    after_unpacking, _ = executed_plan(target_rows(space)).split("Generate posexplode")
     assert "Exchange" not in after_unpacking
+    assert "Sort" not in after_unpacking
 
 
 def test_groups_are_limited_before_the_shuffle(spark, small_dir):
