@@ -63,9 +63,9 @@ class TargetEncoder:
         A category that its source lacks gets the source's mean, or 0 if the source is empty.
         """
         source = F.lit(ALL_FOLDS) if fold is None else F.coalesce(fold, F.lit(ALL_FOLDS))
-        overall_mean = _mean(F.get(constant(self._overall, _SOURCES), source))
-        code = F.coalesce(F.get("_codes", source), overall_mean, F.lit(0.0))
-        return self._with_codes(df, column).select(*df.columns, code.alias(name))
+        means = constant([sums["rows"] and sums["total"] / sums["rows"] for sums in self._overall], "array<double>")
+        code = F.coalesce(F.get("_codes", "_source"), F.get(means, "_source"), F.lit(0.0))
+        return self._with_codes(df, column).withColumn("_source", source).select(*df.columns, code.alias(name))
 
     def _with_codes(self, df: DataFrame, column: str) -> DataFrame:
         category, first_codes = as_category(F.col(column)), self._first_codes[column]

@@ -5,7 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of more than 8,000 bytes, and a wide stage that Spark fuses into one
+# such method runs about seven times slower. With this limit Spark leaves such a stage unfused.
+CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **CODEGEN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,6 +29,11 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("framecast").config(map=settings).getOrCreate()
 
 
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framecast.session import CODEGEN_SETTINGS, unset_among
 from framecast.sources.files import Folder
 from framecast.sources.inputs import read_input
 from framecast.sources.scratch import scratch_folder
@@ -21,7 +22,8 @@ REPORTED_EXAMPLES = 20
 class Workspace:
     """Where a job finds its raw tables and puts its tables, exports and reports.
 
-    Without ``out_dir``, outputs go to a scratch folder that ends with the application.
+    Without ``out_dir``, outputs go to a scratch folder that ends with the application. A session
+    that has no limit on generated methods is given one, because the jobs' rows are wide.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -29,6 +31,8 @@ class Workspace:
         self.data_dir = str(data_dir)
         self._out = Folder(spark, out_dir) if out_dir else None
         self._lock = threading.Lock()
+        for name, value in unset_among(spark, CODEGEN_SETTINGS).items():
+            spark.conf.set(name, value)
 
     @property
     def out(self) -> Folder:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from framecast.session import temporary_settings
+from framecast.session import temporary_settings, unset_among
 from framecast.sources.files import Folder
 from framecast.sources.inputs import INPUT_SCHEMAS
 from framecast.sources.tables import KeyedTable, Table
@@ -82,8 +82,7 @@ def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[Stre
         **STATE_SETTINGS,
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    with temporary_settings(spark, unset):
+    with temporary_settings(spark, unset_among(spark, defaults)):
         return [writer.start() for writer in writers]
 
 
