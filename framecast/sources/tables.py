@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from framecast.operators.dedupe import keep_last
 from framecast.sources.csv_files import read_csv, write_csv
+from framecast.sources.rows import small_table
 from framecast.sources.scratch import cached
 from framecast.sources.versions import FULL, Versions
 
@@ -35,7 +36,7 @@ class Table:
         if paths := self.versions.live():
             return self._combine(paths)
         if self._declared:
-            return self.spark.createDataFrame([], self._declared).limit(0)
+            return small_table(self.spark, [], self._declared.toDDL())
         raise FileNotFoundError(f"no finished table at {self.versions.folder.path}")
 
     def replace(self, df: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def appending(
     table: Table,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """A writer that appends each prepared batch exactly once."""
+    """A writer that appends each prepared batch exactly once. The table belongs with its checkpoint."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not table.append(prepare(batch), batch_id):

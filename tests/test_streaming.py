@@ -1,5 +1,6 @@
 """Streams must end with the same tables after being stopped at the worst moments."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,9 @@ from framecast.plans.demand.restatements import workbook_demand_load
 from framecast.sources.files import Folder
 from framecast.sources.workspace import Workspace
 from framecast.streaming import forecasts, lines, workbooks
+from framecast.streaming.runner import read_landing, start
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, database, stated, write_tables
+from tests.support import assert_same_rows, database, label, month, series, stated, write_tables
 
 STREAMS = [
     (lines.stream_monthly_demand, "booked_demand"),
@@ -68,6 +70,26 @@ def test_every_line_is_counted_or_quarantined_once_even_after_a_rerun(spark, awk
     assert {row.reason for row in rejected} == {"null_descriptor", "invalid_month_label"}
 
 
+def test_a_running_stream_counts_a_late_copy_once(spark, empty_dir, out_dir, tmp_path):
+    space, landing = Workspace(spark, empty_dir, out_dir), tmp_path / "landing"
+    landing.mkdir()
+
+    def deliver(name, *line_ids):
+        rows = [(line_id, *series(), label(0), 10, datetime(2030, 1, 1)) for line_id in line_ids]
+        Path(write_tables(tmp_path / name, demand_lines=rows), "demand_lines.parquet").rename(landing / name)
+
+    queries = start(spark, lines.monthly_demand_writers(space, read_landing(spark, str(landing), "demand_lines")))
+    try:
+        for name, line_ids, totals in (("first", [1], (10, 1)), ("second", [1, 2], (20, 2))):
+            deliver(name, *line_ids)
+            for query in queries:
+                query.processAllAvailable()
+            assert_same_rows(lines.booked_demand(space).read(), [(*series(), month(0), *totals)])
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_streams_leave_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     lines.stream_sibling_density(spark, empty_dir)
