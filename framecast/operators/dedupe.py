@@ -1,10 +1,12 @@
 """Choosing one row per key.
 
-Both operators are aggregates, so a key with very many rows is reduced before the shuffle.
+Each operator reduces a key with very many rows before the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,22 @@ def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFr
     return _keep(F.max_by, df, key, order)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream the first time that its key arrives; rows that share a key must be copies.
+
+    Only the keys are kept as state. Spark would send all copies to the one task that holds their key,
+    so those within an Arrow batch are dropped first.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(list(key))
+
+
 def _keep(
     choose: Callable[[Column, Column], Column],
     df: DataFrame,

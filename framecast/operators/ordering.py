@@ -108,8 +108,8 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
 
-    Spark applies the limit on both sides of the shuffle, so a hot group sends at most ``k`` rows
-    from each task.
+    Spark applies a limit of up to 1,000 on both sides of the shuffle, so a hot group sends at most
+    ``k`` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return df.withColumn(rank, place).where(F.col(rank) <= k)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, SERIES
+from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY
 from framecast.operators.joins import lookup
 from framecast.plans.demand.feed import monthly_totals, valid_lines
 from framecast.plans.review.replies import RECENCY, judge_replies, latest_replies
 from framecast.sources.scratch import cached
 from framecast.sources.tables import KeyedTable
 from framecast.sources.workspace import Workspace
-from framecast.streaming.lines import first_arrivals
+from framecast.streaming.lines import new_lines
 from framecast.streaming.runner import for_each_batch, replay
 
 
@@ -50,11 +50,10 @@ def forecast_tracking_writers(space: Workspace, lines: DataFrame) -> list[DataSt
             table.upsert(_progress(lookup(forecasts, changed, PANEL_KEY, "inner")))
 
     first, last = forecasts.agg(F.min(MONTH), F.max(MONTH)).first()
-    earlier = F.array([F.add_months(MONTH, -back) for back in range(1, HORIZON_MONTHS + 1)])
-    covering = F.filter(earlier, lambda month: month.between(first, last)).alias("covering")
-    covered = valid_lines(lines).select("line_id", *SERIES, "quantity", covering)
-    booked = first_arrivals(covered.where(F.size("covering") > 0))
-    totals = monthly_totals(booked.withColumn(MONTH, F.explode("covering")))
+    in_a_horizon = F.col(MONTH).between(F.add_months(F.lit(first), 1), F.add_months(F.lit(last), HORIZON_MONTHS))
+    booked = new_lines(valid_lines(lines).where(in_a_horizon).select("line_id", *PANEL_KEY, "quantity"))
+    covering = F.array([F.add_months(MONTH, -back) for back in range(1, HORIZON_MONTHS + 1)])
+    totals = monthly_totals(booked.withColumn(MONTH, F.explode(covering)).where(F.col(MONTH).between(first, last)))
     return [for_each_batch(space, "forecast_tracking", totals, update).outputMode("update")]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from framecast.domain import CATEGORY_SIGNALS, MONTH, PANEL_KEY, SEASONS, TERM_SIGNALS
+from framecast.operators.dedupe import first_arrivals
 from framecast.plans.demand.feed import monthly_totals, rejection_reason, valid_lines, with_month
 from framecast.plans.demand.panel import enrich
 from framecast.plans.demand.products import load_color_rules, with_market_position, with_product_attributes
@@ -49,15 +50,15 @@ def sibling_densities(space: Workspace) -> KeyedTable:
     return space.keyed_table("sibling_density", [MONTH, "lookalike_id"], schema)
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Each line the first time that it arrives. Only the ids are kept as state."""
-    return lines.dropDuplicates(["line_id"])
+def new_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, however far apart its copies arrive."""
+    return first_arrivals(lines, ["line_id"])
 
 
 def monthly_demand_writers(space: Workspace, lines: DataFrame) -> list[DataStreamWriter]:
     """Keep ``booked_demand`` current, and add to ``rejected_lines``."""
-    totals = monthly_totals(first_arrivals(valid_lines(lines).select("line_id", *PANEL_KEY, "quantity")))
-    rejected = first_arrivals(lines.withColumn("reason", rejection_reason()).dropna(subset="reason"))
+    totals = monthly_totals(new_lines(valid_lines(lines).select("line_id", *PANEL_KEY, "quantity")))
+    rejected = new_lines(lines.withColumn("reason", rejection_reason()).dropna(subset="reason"))
     return [
         upserting(space, "booked_demand", totals, booked_demand(space)),
         appending(space, "rejected_lines", rejected, rejected_lines(space)),
@@ -72,14 +73,14 @@ def line_enrichment_writers(space: Workspace, lines: DataFrame) -> list[DataStre
     def describe(batch: DataFrame) -> DataFrame:
         return with_style_and_season(enrich(with_product_attributes(batch, rules), signals), styles)
 
-    dated = first_arrivals(with_month(lines).dropna(subset=MONTH))
+    dated = new_lines(with_month(lines).dropna(subset=MONTH).select("line_id", *PANEL_KEY, "quantity"))
     return [appending(space, "enriched_lines", dated, enriched_lines(space), describe)]
 
 
 def sibling_density_writers(space: Workspace, lines: DataFrame) -> list[DataStreamWriter]:
     """Keep ``sibling_densities`` current: a series counts with its first line of a month."""
     rules = load_color_rules(space.input("color_rules"))
-    newcomers = valid_lines(lines).select(*PANEL_KEY).dropDuplicates()
+    newcomers = first_arrivals(valid_lines(lines).select(*PANEL_KEY), PANEL_KEY)
     densities = (
         with_market_position(with_product_attributes(newcomers, rules))
         .groupBy(MONTH, "lookalike_id")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from framecast.operators.dedupe import first_arrivals
 from framecast.operators.joins import with_group_size
 from framecast.plans.demand.panel import monthly_demand
 from framecast.plans.demand.products import style_descriptor_split
@@ -63,6 +64,18 @@ def test_groups_are_limited_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_stream_drops_most_copies_before_its_shuffle(spark, tmp_path):
+    line_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("line_id")
+    spark.range(0, 30_000, 1, 1).select(line_id).write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema("line_id bigint").parquet(str(tmp_path / "landing"))
+    writer = first_arrivals(stream, ["line_id"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 20_001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_scans_read_only_the_columns_in_use(spark, small_dir):
     assert "ReadSchema: struct<style_text:string>" in executed_plan(style_descriptor_split(spark, small_dir))
 
