@@ -11,7 +11,7 @@ from framecast.operators.ordering import with_position
 from framecast.operators.profiling import count_where, null_conditions
 from framecast.operators.timeseries import sum_into_years, unpack_years
 from framecast.plans.demand.products import load_color_rules, with_market_position, with_product_attributes
-from framecast.plans.demand.report import judge_rows, kept_rows, unpivot_months
+from framecast.plans.demand.report import kept_rows, unpivot_months, verdict_counts
 from framecast.plans.signals.exports import audit_signal_files
 from framecast.plans.signals.monthly import SIGNAL_SCHEMA, monthly_signals
 from framecast.sources.inputs import SERIES_SCHEMA
@@ -68,11 +68,11 @@ def quality_conditions() -> dict[str, Column]:
 
 def store_panel(space: Workspace) -> DataFrame:
     """Build and store the panel, and report dropped rows, nulls, zeros and unknown labels."""
-    dropped = judge_rows(space.input("demand_report")).where(F.col("verdict") != "kept")
+    dropped = verdict_counts(space.input("demand_report")).where(F.col("verdict") != "kept")
     panel, dropped_counts = side_by_side(
         space.spark,
         lambda: space.table("panel", PANEL_SCHEMA).replace(described_demand(space)),
-        dropped.groupBy("verdict").count().collect,
+        dropped.groupBy("verdict").sum("row_count").collect,
     )
     counts = panel.agg(*count_where(quality_conditions() | null_conditions(panel))).first()
     space.report(

@@ -4,7 +4,7 @@ A report is a table of sheet rows. Every sheet has its own months in its own ord
 joined to their rows instead of being turned into a schema.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framecast.domain import MONTH, SERIES, SHEET, SHEET_ROW
@@ -55,48 +55,50 @@ def kept_rows(report: DataFrame) -> DataFrame:
 
 
 def unpivot_months(rows: DataFrame) -> DataFrame:
-    """One row per product row and month column; ``demand`` is null where the cell is no number."""
+    """One row per product row and month column; ``demand`` is null where the ``cell`` is no number."""
     # A plain ``inline`` would push a test for months into the header scan and slow that down.
     figures = rows.select(*SHEET_ROW, *SERIES, "cells", F.inline_outer("month_columns"))
     cells = figures.where(F.col(MONTH).isNotNull()).withColumn("cell", _cell(F.col("column_no")))
     demand = to_number(F.col("cell")).alias("demand")
-    return cells.select(*SHEET_ROW, "column_no", *SERIES, MONTH, demand)
+    return cells.select(*SHEET_ROW, "column_no", *SERIES, MONTH, "cell", demand)
 
 
-def judge_rows(report: DataFrame) -> DataFrame:
-    """Every row of a report with a ``verdict``: ``kept``, or the reason for dropping it."""
-    descriptors = F.array(*SERIES)
-    verdict = (
+def verdict_counts(report: DataFrame) -> DataFrame:
+    """Per workbook and ``verdict``, which is ``kept`` or the reason for dropping, the number of rows.
+
+    Rows are counted before their sheet's header is looked for, so this is one scan without a join.
+    """
+    own_verdict = (
         F.when(~_in_demand_sheet(), "other_sheet")
         .when(F.col("row_no") <= HEADER_ROW, "heading")
-        .when(F.col("month_columns").isNull(), "no_header")
         .when(_repeats_header(), "repeated_header")
         .when(F.col("style_text").isNull(), "no_style")
-        .when(F.exists(descriptors, lambda value: value.isNull()), "null_descriptor")
+        .when(F.greatest(*[F.isnull(name) for name in SERIES]), "null_descriptor")
         .otherwise("kept")
     )
-    rows = lookup(_with_descriptors(report), sheet_headers(report), SHEET)
-    return rows.withColumn("verdict", verdict)
+    counts = (
+        _with_descriptors(report)
+        .groupBy(*SHEET, own_verdict.alias("verdict"))
+        .agg(F.count("*").alias("rows"), F.bool_or(F.col("row_no") == HEADER_ROW).alias("has_header"))
+    )
+    has_header = F.bool_or("has_header").over(Window.partitionBy(*SHEET))
+    stands = has_header | F.col("verdict").isin("other_sheet", "heading")
+    final = counts.withColumn("verdict", F.when(stands, F.col("verdict")).otherwise("no_header"))
+    return final.groupBy("workbook_id", "verdict").agg(F.sum("rows").alias("row_count"))
 
 
 def report_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report as one typed row per figure, traceable to its cell. Nothing is summed."""
-    return unpivot_months(product_rows(read_input(spark, data_dir, "demand_report")))
+    return unpivot_months(product_rows(read_input(spark, data_dir, "demand_report"))).drop("cell")
 
 
 def report_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook, how many rows were kept or dropped and why, and how many figures were lost."""
-
-    def is_bad(entry: Column) -> Column:
-        cell = _cell(entry["column_no"])
-        return cell.isNotNull() & to_number(cell).isNull()
-
-    bad_cells = F.when(F.col("verdict") == "kept", F.size(F.filter("month_columns", is_bad)))
-    return (
-        judge_rows(read_input(spark, data_dir, "demand_report"))
-        .groupBy("workbook_id", "verdict")
-        .agg(F.count("*").alias("row_count"), F.sum(bad_cells.otherwise(0)).alias("bad_cells"))
-    )
+    report = read_input(spark, data_dir, "demand_report")
+    is_lost = F.col("cell").isNotNull() & F.col("demand").isNull()
+    lost = unpivot_months(kept_rows(report)).groupBy("workbook_id").agg(F.count_if(is_lost).alias("bad_cells"))
+    in_kept_rows = lost.withColumn("verdict", F.lit("kept"))
+    return verdict_counts(report).join(in_kept_rows, ["workbook_id", "verdict"], "left").fillna(0, "bad_cells")
 
 
 def report_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,13 +47,13 @@ def mean_demand_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_style_and_season(described_target_rows(space), space.input("frame_styles"))
     return (
         stack_as_text(rows, COMPARED_ATTRIBUTES, "attribute_name", keep=["segment", "demand"])
+        .dropna(subset="value_text")
         .groupBy("attribute_name", "value_text", "segment")
         .agg(
-            F.count("value_text").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.avg("demand").alias("mean_demand"),
             F.stddev_samp("demand").alias("stddev_demand"),
         )
-        .where(F.col("row_count") > 0)
         .withColumn("margin_95", NORMAL_95 * F.col("stddev_demand") / F.sqrt("row_count"))
     )
 

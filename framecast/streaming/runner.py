@@ -1,5 +1,6 @@
 """Reading a landing folder as a stream, running writers over it, and replaying stored tables."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting changes session settings for a moment, so threads take turns.
+_STARTING = threading.Lock()
+
 
 def read_landing(
     spark: SparkSession, path: str, table: str, files_per_batch: int = 10_000
@@ -82,7 +86,7 @@ def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[Stre
         **STATE_SETTINGS,
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    with temporary_settings(spark, unset_among(spark, defaults)):
+    with _STARTING, temporary_settings(spark, unset_among(spark, defaults)):
         return [writer.start() for writer in writers]
 
 
