@@ -11,6 +11,7 @@ from framecast.__main__ import build_parser, main
 from framecast.jobs import all_jobs
 from framecast.plans.demand.panel import sorted_panel_export
 from framecast.plans.runs.preparation import STAGES, data_preparation_run, prepare
+from framecast.plans.runs.stages import run_stages
 from framecast.sources.workspace import Workspace
 from tests.support import assert_same_rows, label, month, report, rows_of, series, stated, workbook, write_tables
 
@@ -109,3 +110,16 @@ def test_the_help_text_lists_every_job():
     jobs = all_jobs()
     text = build_parser(jobs).format_help()
     assert all(name in text for name in jobs)
+
+
+def test_a_failing_stage_does_not_cost_those_beside_it(spark, out_dir):
+    def fail(_):
+        raise InterruptedError
+
+    def succeed(_):
+        pass
+
+    space = Workspace(spark, "unused", out_dir)
+    with pytest.raises(InterruptedError):
+        run_stages(space, "today", [{"a": fail, "b": succeed}, {"c": succeed}])
+    assert run_stages(space, "today", [{"a": succeed, "b": fail}, {"c": succeed}]) == ["a", "c"]
