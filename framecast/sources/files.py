@@ -1,6 +1,8 @@
 """Small file operations through Hadoop's file system API, so that any URI scheme works."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,10 @@ class Folder:
         """The path of an entry below this folder."""
         return posixpath.join(self.path, *names)
 
+    def uri(self) -> str:
+        """The folder's full address with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, *names: str) -> bool:
         """Whether an entry exists below this folder."""
         return self._fs.exists(self._new_path(self.child(*names)))
@@ -61,3 +67,12 @@ class Folder:
             raise FileExistsError(self.path)
         self.create()
         self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def for_a_while(self) -> Iterator["Folder"]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._path, True)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +29,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty shared folder that lasts as long as the application."""
-    folder = Folder(spark, f"{checkpoint_root(spark).rstrip('/')}/framecast-{uuid.uuid4().hex}")
+    folder = _unused_folder(spark)
     folder.create_temporary()
     return folder
 
 
+def _unused_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{checkpoint_root(spark).rstrip('/')}/framecast-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and return a scan of the result.
 
     Unlike a cache, the written table outlives lost executors, lets later steps read only the
     columns they need, and gives the planner its true size.
     """
-    path = scratch_folder(df.sparkSession).child("rows")
+    return _write_and_scan(df, scratch_folder(df.sparkSession).child("rows"), partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are removed when the block ends."""
+    with _unused_folder(spark).for_a_while() as folder:
+        yield lambda df: _write_and_scan(df, folder.child(uuid.uuid4().hex))
+
+
+def _write_and_scan(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
