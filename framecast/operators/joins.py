@@ -17,8 +17,10 @@ def lookup(
     and adaptive execution splits the partitions of hot keys. It can split them only if each side
     comes straight out of a shuffle, and a dimension that was just grouped by the key would be
     joined in place instead. Joining on the key's hash as well gives it a shuffle of its own.
+    Equal values of different types hash differently, so both sides are hashed as their common type.
     """
-    key_hash = F.xxhash64(*key)
+    common = facts.select(*key).union(dimension.select(*key)).schema
+    key_hash = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
     joined = facts.withColumn("_key_hash", key_hash).join(
         dimension.withColumn("_key_hash", key_hash), [*key, "_key_hash"], how
     )
