@@ -60,15 +60,26 @@ def with_site_priors(rows: DataFrame, value: str) -> DataFrame:
 
     hosts = paths.groupBy("host").agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
     in_corpus = hosts.withColumns({"parent_size": F.lit(size), "parent_total": F.lit(total)})
-    in_hosts = materialize(lookup(paths, hosts.toDF("host", "parent_size", "parent_total"), ["host"]))
-    host_strength, path_strength = _strength(in_corpus, 1, noise), _strength(in_hosts, n_hosts, noise)
-
+    in_hosts = lookup(paths, hosts.toDF("host", "parent_size", "parent_total"), ["host"])
+    sites = _site_beliefs(paths, mean, _strength(in_corpus, 1, noise), _strength(in_hosts, n_hosts, noise))
     site = F.col("site")
-    host_prior = (site["parent_total"] - site["total"] + host_strength * mean) / (
-        site["parent_size"] - site["size"] + host_strength
-    )
-    path_prior = (site["total"] - own + path_strength * host_prior) / (site["size"] - 1 + path_strength)
-    sites = in_hosts.select("host", "path", F.struct("size", "total", "parent_size", "parent_total").alias("site"))
-    return rows.join(sites, ["host", "path"]).select(
-        *rows.columns, host_prior.alias("host_prior"), path_prior.alias("path_prior")
+    path_prior = (site["total"] - own + site["strength"] * site["host_prior"]) / (site["size"] - 1 + site["strength"])
+    return rows.join(materialize(sites), ["host", "path"]).select(
+        *rows.columns, site["host_prior"].alias("host_prior"), path_prior.alias("path_prior")
     )
+
+
+def _site_beliefs(paths: DataFrame, mean: float, host_strength: float, path_strength: float) -> DataFrame:
+    """For each path, what the corpus and the host's other paths expect of it, and how many documents that is worth."""
+
+    def across_levels(documents: Column) -> Column:
+        """However well a host is known, it says only so much about one of its paths, and the other way round."""
+        return documents * path_strength / (documents + path_strength)
+
+    vote = across_levels(F.col("size"))
+    voted = vote * F.col("total") / F.col("size")
+    hosts = paths.groupBy("host").agg(F.sum(vote).alias("votes"), F.sum(voted).alias("voted"))
+    evidence = F.col("votes") - vote + host_strength
+    host_prior = (F.col("voted") - voted + host_strength * mean) / evidence
+    site = F.struct("size", "total", host_prior.alias("host_prior"), across_levels(evidence).alias("strength"))
+    return lookup(paths, hosts, ["host"]).select("host", "path", site.alias("site"))
