@@ -51,7 +51,7 @@ def parse_fields(head: bytes) -> dict[str, str]:
     fields, name = {}, None
     for line in head.decode(errors="replace").split("\n")[1:]:
         if name and line.startswith((" ", "\t")):
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         elif ":" in line:
             name, _, value = line.partition(":")
             name = name.strip().lower()
