@@ -8,18 +8,18 @@ learnt, then tested (Angelopoulos et al., "Learn then Test", 2021):
    exact binomial upper bound on its false-rejection rate.
 3. A stratum climbs the ladder while that bound stays within the limit. Testing in a fixed sequence
    corrects for the number of rungs, and dividing the risk among the strata corrects for theirs.
+4. All rungs reached are certified at once, so the stratum may take the one that errs least.
 
 Everything runs as column expressions, and the texts are read once and never shuffled.
 """
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from framecast.functions.literals import constant
 from framecast.llm.binomial import upper_bound
 from framecast.llm.corpus import KEY, WORD, bind, keyed_texts, verdicts, without, words
+from framecast.operators.dedupe import keep_last
 from framecast.sources.scratch import materialize
 
 MIN_WORDS = 20
@@ -38,8 +38,8 @@ RULES = {
 }
 # Shares are rounded down to this many steps, which bounds the histograms that cutoffs are read from.
 SHARE_STEPS = 1000
-# How many bad documents a cutoff must catch for each good one it loses, rung by rung.
-RUNG_PRICES = (64, 16, 4, 1)
+# How many bad documents a cutoff must catch for each good one it loses, from the lower rungs to the upper.
+PRICES = (32, 8, 2)
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -96,7 +96,26 @@ def _broken_rules(cutoffs: Column) -> Column:
 
 
 def _propose_ladder(tuning: DataFrame) -> list[Column]:
-    """A struct of cutoffs for each rung, each at least as strict as the one before. Null turns a rule off."""
+    """A struct of cutoffs for each rung, in which null turns a rule off.
+
+    The first rung has no rules. Each further one tightens the rule that does most about the bad documents
+    still left, so no rule loses good documents over bad ones that another has caught.
+    """
+
+    def rung(cutoffs: dict[str, float]) -> Column:
+        return constant(cutoffs, ", ".join(f"{rule} double" for rule in RULES))
+
+    ladder, offers = [{}], _best_offers(tuning)
+    for price in PRICES:
+        for _ in RULES:
+            if offer := offers[price]:
+                ladder.append(ladder[-1] | {offer.rule: offer.cutoff})
+                offers = _best_offers(tuning.where(F.size(_broken_rules(rung(ladder[-1]))) == 0))
+    return list(map(rung, ladder))
+
+
+def _best_offers(tuning: DataFrame) -> dict[int, Row | None]:
+    """For each price, the ``rule`` and ``cutoff`` that gain most, and then lie in the widest gap between shares."""
     shares = tuning.select("is_good", *[_share(rule).alias(rule) for rule in RULES])
     histogram = (
         shares.unpivot("is_good", list(RULES), "rule", "share")
@@ -107,60 +126,54 @@ def _propose_ladder(tuning: DataFrame) -> list[Column]:
     gaps = histogram.select(
         "rule",
         ((F.col("share") + F.lead("share").over(downward)) / 2).alias("cutoff"),
+        (F.col("share") - F.lead("share").over(downward)).alias("margin"),
         F.sum("good").over(downward).alias("lost"),
         F.sum("bad").over(downward).alias("caught"),
     ).dropna()
 
     def best(price: int) -> Column:
         gain = F.col("caught") - price * F.col("lost")
-        return F.max(F.when(gain > 0, F.struct(gain, "cutoff")))["cutoff"]
+        return F.max(F.when(gain > 0, F.struct(gain, "margin", "rule", "cutoff")))
 
-    chosen = dict(gaps.groupBy("rule").agg(F.array(*map(best, RUNG_PRICES))).collect())
-    off = [None] * len(RUNG_PRICES)
-    return [
-        F.struct(*[F.lit(chosen.get(rule, off)[rung]).cast("double").alias(rule) for rule in RULES])
-        for rung in range(len(RUNG_PRICES))
-    ]
+    return dict(zip(PRICES, gaps.agg(*map(best, PRICES)).first()))
 
 
 def certify_cutoffs(
     measured: DataFrame, labels: DataFrame, label: str, max_false_rejection: float, risk: float
 ) -> DataFrame:
-    """Each stratum's strictest certified ``cutoffs``, with ``false_rejection_bound`` and the counts behind it.
+    """Each stratum's best certified ``cutoffs``, with ``false_rejection_bound`` and the counts behind it.
 
     A stratum for which no rung can be certified has no row. Copies of a text are one trial, and lie
     on one side of the split.
     """
     labelled = materialize(
         measured.where(~F.col("base_failed"))
-        .select(f"{KEY}.*", "stratum", *sorted(reduce(operator.or_, map(set, RULES.values()))))
+        .select(f"{KEY}.*", "stratum", *sorted({count for counts in RULES.values() for count in counts}))
         .join(verdicts(labels, label), "doc_id")
         .drop("doc_id")
         .distinct()
     )
     is_tuning = F.pmod("text_hash", F.lit(3)) == 0
     ladder = _propose_ladder(labelled.where(is_tuning))
-    rejections = F.array(*[F.count_if(F.size(_broken_rules(cutoffs)) > 0) for cutoffs in ladder])
+    rejects, is_good = [F.size(_broken_rules(cutoffs)) > 0 for cutoffs in ladder], F.col("is_good")
     trials = (
-        labelled.where(~is_tuning & F.col("is_good"))
-        .groupBy("stratum")
-        .agg(F.count("*").alias("holdout_size"), rejections.alias("rejections"))
-    )
-    risk_each = risk / max(trials.count(), 1)
-    bounds = F.transform("rejections", lambda rejected: upper_bound(rejected, F.col("holdout_size"), risk_each))
-    # The rungs are nested, so the bounds rise and those within the limit come first.
-    rung = F.size(F.filter("bounds", lambda bound: bound <= max_false_rejection)) - 1
-    return (
-        trials.withColumn("bounds", bounds)
-        .where(rung >= 0)
-        .select(
-            "stratum",
-            F.get(F.array(*ladder), rung).alias("cutoffs"),
-            "holdout_size",
-            F.get("rejections", rung).alias("false_rejections"),
-            F.get("bounds", rung).alias("false_rejection_bound"),
+        labelled.where(~is_tuning)
+        .select("stratum", is_good, F.posexplode(F.array(*rejects)).alias("rung", "rejects"))
+        .groupBy("stratum", "rung")
+        .agg(
+            F.count_if(is_good).alias("holdout_size"),
+            F.count_if(is_good & F.col("rejects")).alias("false_rejections"),
+            F.count_if(is_good != F.col("rejects")).alias("right_verdicts"),
         )
     )
+    risk_each = risk / max(labelled.select("stratum").distinct().count(), 1)
+    bound = upper_bound(F.col("false_rejections"), F.col("holdout_size"), risk_each)
+    # The rungs are nested, so their bounds rise, and those within the limit are the start of the sequence.
+    certified = trials.withColumn("false_rejection_bound", bound).where(
+        F.col("false_rejection_bound") <= max_false_rejection
+    )
+    best = keep_last(certified, ["stratum"], ["right_verdicts", "rung"])
+    return best.withColumn("cutoffs", F.get(F.array(*ladder), "rung"))
 
 
 def apply_quality_rules(
