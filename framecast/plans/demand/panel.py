@@ -24,6 +24,9 @@ PANEL_SCHEMA = (
 )
 ENRICHED_SCHEMA = f"{PANEL_SCHEMA}, brand_tier string, lookalike_id string, {SIGNAL_SCHEMA}"
 
+PANEL_INPUTS = ("demand_report", "color_rules")
+ENRICHED_INPUTS = (*PANEL_INPUTS, "category_trends", "trend_files")
+
 # A grid value codes size and colour, and styles share it. Older plans are ordered by it.
 GRID = ("region_code", "grid_value")
 WITHIN_GRID = (MONTH, "collection_code", "brand_line", "material_no", "style_code", "style_text")
@@ -69,9 +72,10 @@ def quality_conditions() -> dict[str, Column]:
 def store_panel(space: Workspace) -> DataFrame:
     """Build and store the panel, and report dropped rows, nulls, zeros and unknown labels."""
     dropped = verdict_counts(space.input("demand_report")).where(F.col("verdict") != "kept")
+    source = space.fingerprint(*PANEL_INPUTS)
     panel, dropped_counts = side_by_side(
         space.spark,
-        lambda: space.table("panel", PANEL_SCHEMA).replace(described_demand(space)),
+        lambda: space.table("panel", PANEL_SCHEMA).replace(described_demand(space), source),
         dropped.groupBy("verdict").sum("row_count").collect,
     )
     counts = panel.agg(*count_where(quality_conditions() | null_conditions(panel))).first()
@@ -85,9 +89,9 @@ def store_panel(space: Workspace) -> DataFrame:
 
 
 def stored_panel(space: Workspace) -> DataFrame:
-    """The stored panel, which is built first if there is none."""
+    """The stored panel, which is built first unless it stems from the current inputs."""
     table = space.table("panel", PANEL_SCHEMA)
-    return table.read() if table.exists() else store_panel(space)
+    return table.read() if table.versions.is_from(space.fingerprint(*PANEL_INPUTS)) else store_panel(space)
 
 
 def store_enriched(space: Workspace) -> DataFrame:
@@ -98,14 +102,15 @@ def store_enriched(space: Workspace) -> DataFrame:
         space.set_aside("skipped_signal_files", audit.where(F.col("verdict") != "usable"))
         return space.table("monthly_signals").replace(monthly_signals(space))
 
+    source = space.fingerprint(*ENRICHED_INPUTS)
     panel, signals = side_by_side(space.spark, lambda: stored_panel(space), checked_signals)
-    return space.table("enriched_panel", ENRICHED_SCHEMA).replace(enrich(panel, signals))
+    return space.table("enriched_panel", ENRICHED_SCHEMA).replace(enrich(panel, signals), source)
 
 
 def stored_enriched(space: Workspace) -> DataFrame:
-    """The stored enriched panel, which is built first if there is none."""
+    """The stored enriched panel, which is built first unless it stems from the current inputs."""
     table = space.table("enriched_panel", ENRICHED_SCHEMA)
-    return table.read() if table.exists() else store_enriched(space)
+    return table.read() if table.versions.is_from(space.fingerprint(*ENRICHED_INPUTS)) else store_enriched(space)
 
 
 def monthly_demand_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,11 +126,16 @@ def demand_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
 def sorted_panel_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rows_per_file: int = 100_000
 ) -> DataFrame:
-    """Export the panel by region, grid value and month, as CSV files whose names keep that order."""
+    """Export the panel by region, grid value and month, as CSV files whose names keep that order.
+
+    Files grow beyond ``rows_per_file`` where there would be too many to sort by name; the report says so.
+    """
     space = Workspace(spark, data_dir, out_dir)
     numbered = with_position(monthly_demand(space), [*GRID, *WITHIN_GRID], "row_position")
     rows = numbered.select("row_position", *PANEL_KEY, "demand")
-    files = min(rows.count() // rows_per_file + 1, MAX_EXPORT_FILES)
+    count = rows.count()
+    files = min(count // rows_per_file + 1, MAX_EXPORT_FILES)
+    space.report("sorted_panel", rows=count, files=files, files_larger_than_asked=count > files * rows_per_file)
     in_order = rows.repartitionByRange(files, "row_position").sortWithinPartitions("row_position")
     space.export("sorted_panel").replace(in_order)
     return rows

@@ -25,6 +25,10 @@ class Folder:
         """The folder's full address with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is no file."""
+        return self._fs.isDirectory(self._path)
+
     def has(self, *names: str) -> bool:
         """Whether an entry exists below this folder."""
         return self._fs.exists(self._new_path(self.child(*names)))
@@ -35,6 +39,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small UTF-8 file, creating the folders above it."""
         stream = self._fs.create(self._new_path(self.child(name)))

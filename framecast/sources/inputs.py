@@ -4,9 +4,11 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framecast.domain import SERIES
+from framecast.sources.versions import CURRENT, Versions
 
 SERIES_SCHEMA = ", ".join(f"{name} string" for name in SERIES)
 
@@ -38,6 +40,9 @@ INPUT_SCHEMAS = {
     "category_trends": "row_no bigint, time_text string, glasses int, sunglasses int",
     "trend_files": "file_name string, line_no bigint, line_text string",
     "color_rules": "rule_no bigint, keyword string, unless_text string, color_family string",
+    "catalog_files": "workbook_id bigint, file_name string, file_bytes binary",
+    "style_files": "file_id bigint, file_name string, file_bytes binary",
+    "lookup_files": "file_name string, file_bytes binary",
 }
 
 
@@ -46,9 +51,22 @@ def input_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def _current_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """A table that ``import_files`` has stored comes in versions, of which only the current one counts."""
+    versions = Versions(spark, input_path(data_dir, name))
+    return versions.live() if versions.folder.is_folder() and versions.folder.has(CURRENT) else [versions.folder.path]
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(*_current_paths(spark, data_dir, name))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the paths, sizes and times of the tables' files. No file is opened."""
+    paths = [path for name in names for path in _current_paths(spark, data_dir, name)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
@@ -56,7 +74,7 @@ def check_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
     problems = []
     for name in names:
         try:
-            found = dict(spark.read.parquet(input_path(data_dir, name)).dtypes)
+            found = dict(spark.read.parquet(*_current_paths(spark, data_dir, name)).dtypes)
         except AnalysisException as error:
             problems.append(f"{name} cannot be read ({error.getCondition()})")
             continue

@@ -9,20 +9,27 @@ from pyspark.sql.types import StructType
 
 from framecast.operators.dedupe import keep_last
 from framecast.sources.csv_files import read_csv, write_csv
+from framecast.sources.files import Folder
 from framecast.sources.rows import small_table
 from framecast.sources.scratch import cached
 from framecast.sources.versions import FULL, Versions
 
+MAX_PARTS = 16
+
 
 class Table:
     """A Parquet table in which every write is a new version.
 
     With a declared schema, writes are conformed to it, reads rely on it, and the table reads as
     empty until it is first written.
+
+    A read opens at most ``max_parts`` versions. Beyond that the latest ones are merged, taking in an
+    older one only if it is no larger than they are together, so a row is rarely written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, max_parts: int = MAX_PARTS):
         self.spark = spark
+        self.max_parts = max_parts
         self.versions = Versions(spark, path)
         self._declared = StructType.fromDDL(schema) if schema else None
         self._schema = self._declared
@@ -39,9 +46,9 @@ class Table:
             return small_table(self.spark, [], self._declared.toDDL())
         raise FileNotFoundError(f"no finished table at {self.versions.folder.path}")
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Make ``df`` the table's whole content and return it as stored."""
-        return self._scan([self._commit(df, FULL)])
+    def replace(self, df: DataFrame, source: str = "") -> DataFrame:
+        """Make ``df`` the table's whole content, noting its ``source``, and return it as stored."""
+        return self._scan([self._commit(df, FULL, source)])
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> bool:
         """Add rows and say whether they were written; a ``batch_id`` is only ever added once."""
@@ -49,12 +56,22 @@ class Table:
         if batch_id is not None and self.versions.has(label):
             return False
         self._commit(df, label)
+        self._compact()
         return True
 
-    def _commit(self, df: DataFrame, label: str) -> str:
+    def _compact(self) -> None:
+        paths = self.versions.live()
+        if len(paths) > self.max_parts:
+            sizes, first = [Folder(self.spark, path).size() for path in paths], self.max_parts // 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            with self.versions.new_since(paths[first]) as path:
+                self._write(self._combine(paths[first:]), path)
+
+    def _commit(self, df: DataFrame, label: str, source: str = "") -> str:
         if self._declared:
             df = df.select(self._declared.names).to(self._declared)
-        with self.versions.new(label) as path:
+        with self.versions.new(label, source) as path:
             self._write(df, path)
         self._schema = df.schema
         return path
@@ -84,8 +101,7 @@ class KeyedTable(Table):
     """A table with one row per non-null key, kept current by upserts.
 
     An upsert writes only the changed rows, so its cost follows the change and not the table.
-    Readers lay the changes over the oldest live version. After ``max_patches`` upserts the table
-    is rewritten in full, which keeps reads cheap.
+    Readers lay the changes over the oldest live version.
     """
 
     def __init__(
@@ -94,17 +110,15 @@ class KeyedTable(Table):
         path: str,
         key: Sequence[str],
         schema: str | None = None,
-        max_patches: int = 16,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_parts)
         self.key = list(key)
-        self.max_patches = max_patches
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows; ``changes`` has one row per key."""
         self._commit(changes, "patch")
-        if len(self.versions.live()) > self.max_patches:
-            self.replace(self.read())
+        self._compact()
 
     def upsert_newer(
         self, changes: DataFrame, recency: Sequence[str], derived: Mapping[str, Column] | None = None

@@ -1,17 +1,19 @@
 """Replacing stored results without ever exposing a half-written one."""
 
+import posixpath
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 from framecast.sources.files import Folder
 
 COMMIT_MARKER = "_COMMITTED"
+CURRENT = "_CURRENT"
 FULL = "full"
 
-_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<label>.+)")
+_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<label>since-(?P<since>[0-9]{8})|.+)")
 
 
 class Versions:
@@ -19,33 +21,51 @@ class Versions:
 
     Every write goes to a new subfolder, which counts once its commit marker exists. A stopped job
     therefore leaves the result as it was, a job may read what it is replacing, and nothing is ever
-    deleted. There is one writer at a time.
+    deleted. A ``full`` version stands for all earlier ones, and ``since-<number>`` for those from that
+    number on. For other tools, the file ``_CURRENT`` names the subfolders that hold the current result.
+    There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
     def live(self) -> list[str]:
-        """The paths that hold the current result: the last full version and all later ones."""
-        paths = []
+        """The paths that hold the current result, oldest first. Superseded versions are not opened."""
+        paths, superseded_from = [], None
         for version in reversed(self._all()):
-            if self._is_committed(version):
+            if (superseded_from is None or version["number"] < superseded_from) and self._is_committed(version):
                 paths.append(self.folder.child(version.string))
+                superseded_from = version["since"] or superseded_from
                 if version["label"] == FULL:
                     break
         return paths[::-1]
 
+    def is_from(self, source: str) -> bool:
+        """Whether there is a result, and its oldest part was committed with this ``source``."""
+        paths = self.live()
+        return bool(paths) and Folder(self.folder.spark, paths[0]).read_text(COMMIT_MARKER) == source
+
     def has(self, label: str) -> bool:
         """Whether a version with this label was ever committed."""
         return any(version["label"] == label and self._is_committed(version) for version in self._all())
 
     @contextmanager
-    def new(self, label: str = FULL) -> Iterator[str]:
-        """Give the path of a new version, and commit it if the block ends without an error."""
+    def new(self, label: str = FULL, source: str = "") -> Iterator[str]:
+        """Give the path of a new version, and commit it if the block ends without an error.
+
+        ``source`` says what it was made from.
+        """
         last_number = max((int(version["number"]) for version in self._all()), default=0)
         name = f"{last_number + 1:08d}-{label}"
         yield self.folder.child(name)
-        self.folder.write_text(f"{name}/{COMMIT_MARKER}")
+        self.folder.write_text(f"{name}/{COMMIT_MARKER}", source)
+        self.folder.write_text(CURRENT, "".join(f"{posixpath.basename(path)}\n" for path in self.live()))
+
+    def new_since(self, path: str) -> AbstractContextManager[str]:
+        """Like ``new``, for a version that stands for the one at ``path`` and all later ones."""
+        oldest = _NAME.fullmatch(posixpath.basename(path))
+        label = FULL if oldest["label"] == FULL else f"since-{oldest['since'] or oldest['number']}"
+        return self.new(label, Folder(self.folder.spark, path).read_text(COMMIT_MARKER))
 
     def _all(self) -> list[re.Match]:
         return [match for name in self.folder.names() if (match := _NAME.fullmatch(name))]

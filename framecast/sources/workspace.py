@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framecast.session import CODEGEN_SETTINGS, unset_among
 from framecast.sources.files import Folder
-from framecast.sources.inputs import read_input
+from framecast.sources.inputs import fingerprint, read_input
 from framecast.sources.scratch import scratch_folder
 from framecast.sources.tables import CsvTable, KeyedTable, Table
 from framecast.sources.versions import Versions
@@ -31,6 +31,7 @@ class Workspace:
         self.data_dir = str(data_dir)
         self._out = Folder(spark, out_dir) if out_dir else None
         self._lock = threading.Lock()
+        self._fingerprints = {}
         for name, value in unset_among(spark, CODEGEN_SETTINGS).items():
             spark.conf.set(name, value)
 
@@ -45,6 +46,12 @@ class Workspace:
         """A raw input table."""
         return read_input(self.spark, self.data_dir, name)
 
+    def fingerprint(self, *inputs: str) -> str:
+        """The state of some raw tables when this job first asked, to tell whether a stored result stems from them."""
+        if inputs not in self._fingerprints:
+            self._fingerprints[inputs] = fingerprint(self.spark, self.data_dir, *inputs)
+        return self._fingerprints[inputs]
+
     def table(self, name: str, schema: str | None = None) -> Table:
         """A stored output table."""
         return Table(self.spark, self.out.child(name), schema)

@@ -67,13 +67,26 @@ def test_conditional_upserts_do_not_depend_on_order_or_repeats(spark, out_dir, o
 
 
 def test_many_upserts_are_folded_into_one_version(spark, out_dir):
-    table = KeyedTable(spark, out_dir, ["id"], SCHEMA, max_patches=2)
+    table = KeyedTable(spark, out_dir, ["id"], SCHEMA, max_parts=2)
     for version in range(4):
         table.upsert(frame(spark, (0, "shared", version), (version + 1, "own", version)))
     assert len(table.versions.live()) == 2
     assert_same_rows(table.read(), [(0, "shared", 3), *[(n + 1, "own", n) for n in range(4)]])
 
 
+def test_a_read_after_many_batches_opens_few_folders_and_the_bulk_is_not_rewritten(spark, out_dir):
+    table = Table(spark, out_dir, SCHEMA, max_parts=4)
+    table.replace(spark.range(5000).select("id", F.md5(F.col("id").cast("string")).alias("value"), F.lit(-1).alias("version")))
+    (bulk,) = table.versions.live()
+    for batch_id in range(30):
+        table.append(frame(spark, (batch_id, "a", 1)), batch_id)
+        assert len(table.versions.live()) <= 4
+    assert not table.append(frame(spark, (3, "a", 1)), 3)
+    assert table.versions.live()[0] == bulk
+    assert_same_rows(table.read().where("version = 1"), [(batch_id, "a", 1) for batch_id in range(30)])
+    assert Path(out_dir, "_CURRENT").read_text().split() == [Path(path).name for path in table.versions.live()]
+
+
 def test_csv_has_a_header_and_doubles_inner_quotes(spark, out_dir):
     table = CsvTable(spark, out_dir, SCHEMA)
     table.replace(frame(spark, (1, ' say "hi", \\', 2)))
