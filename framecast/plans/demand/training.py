@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, SEASONS, SERIES, STYLE_ATTRIBUTES, TARGET
 from framecast.functions.dates import season_flags
-from framecast.operators.guards import require_same_row_count
 from framecast.operators.joins import join_monthly
 from framecast.operators.ordering import with_blockwise_forward_sum
 from framecast.operators.timeseries import by_month, forward_sum, into_histories, unpack_with_forward_sum
 from framecast.plans.demand.panel import (
+    ENRICHED_INPUTS,
     ENRICHED_SCHEMA,
     GRID,
     WITHIN_GRID,
@@ -23,10 +23,11 @@ from framecast.plans.demand.products import (
     with_product_attributes,
     with_style_attributes,
 )
-from framecast.plans.signals.monthly import monthly_signals
+from framecast.plans.signals.monthly import SIGNAL_COLUMNS, monthly_signals
 from framecast.sources.scratch import materialize
 from framecast.sources.workspace import Workspace
 
+TRAINING_INPUTS = (*ENRICHED_INPUTS, "frame_styles")
 TRAINING_SCHEMA = ", ".join(
     [
         ENRICHED_SCHEMA,
@@ -55,15 +56,17 @@ def target_rows(space: Workspace) -> DataFrame:
 
 def described_target_rows(space: Workspace) -> DataFrame:
     """The rows of ``target_rows`` with product attributes, tier and lookalike key, derived once per series."""
-    rules = load_color_rules(space.input("color_rules"))
-    described = with_market_position(with_product_attributes(_histories(space), rules))
-    return unpack_with_forward_sum(described, "demand", HORIZON_MONTHS, TARGET)
+    return unpack_with_forward_sum(_described_histories(space), "demand", HORIZON_MONTHS, TARGET)
+
+
+def styled_target_rows(space: Workspace) -> DataFrame:
+    """The training table without its signals. Styles are joined while a series is still one row."""
+    return _seasonal_targets(with_style_attributes(_described_histories(space), space.input("frame_styles")))
 
 
 def training_rows(space: Workspace) -> DataFrame:
     """The whole training table as one plan over the raw tables, with no stored stage between."""
-    enriched = join_monthly(described_target_rows(space), monthly_signals(space))
-    return with_style_and_season(enriched, space.input("frame_styles"))
+    return join_monthly(styled_target_rows(space), monthly_signals(space))
 
 
 def training_columns(space: Workspace, *columns: str) -> DataFrame:
@@ -75,18 +78,36 @@ def _histories(space: Workspace) -> DataFrame:
     return into_histories(yearly_demand(space.input("demand_report")), SERIES, "demand")
 
 
+def _described_histories(space: Workspace) -> DataFrame:
+    rules = load_color_rules(space.input("color_rules"))
+    return with_market_position(with_product_attributes(_histories(space), rules))
+
+
+def _seasonal_targets(histories: DataFrame) -> DataFrame:
+    targets = unpack_with_forward_sum(histories, "demand", HORIZON_MONTHS, TARGET)
+    return targets.withColumns(season_flags(F.col(MONTH)))
+
+
 def store_training(space: Workspace) -> DataFrame:
-    """Build the training table from the stored enriched panel and store it."""
-    enriched, styles = stored_enriched(space), space.input("frame_styles")
-    require_same_row_count(enriched, with_style_attributes(enriched, styles), "adding styles")
-    training = with_style_and_season(with_known_target(enriched), styles)
-    return space.table("training", TRAINING_SCHEMA).replace(training)
+    """Build the training table from the stored enriched panel and store it.
+
+    Each series is packed into one row, which is joined to its style and unpacked with its targets.
+    """
+    source, enriched = space.fingerprint(*TRAINING_INPUTS), stored_enriched(space)
+    described = [name for name in enriched.columns if name not in (MONTH, "demand", *SIGNAL_COLUMNS)]
+    history = F.sort_array(F.collect_list(F.struct(MONTH, "demand"))).alias("history")
+    styled = materialize(with_style_attributes(enriched.groupBy(*described).agg(history), space.input("frame_styles")))
+    before, after = enriched.count(), styled.agg(F.sum(F.size("history"))).first()[0] or 0
+    if after != before:
+        raise ValueError(f"adding styles turned {before} rows into {after}")
+    training = join_monthly(_seasonal_targets(styled), enriched.select(MONTH, *SIGNAL_COLUMNS).distinct())
+    return space.table("training", TRAINING_SCHEMA).replace(training, source)
 
 
 def stored_training(space: Workspace) -> DataFrame:
-    """The stored training table. If there is none, it is built straight from the raw tables."""
-    table = space.table("training", TRAINING_SCHEMA)
-    return table.read() if table.exists() else table.replace(training_rows(space))
+    """The stored training table. Unless it stems from the current raw tables, it is built straight from them."""
+    table, source = space.table("training", TRAINING_SCHEMA), space.fingerprint(*TRAINING_INPUTS)
+    return table.read() if table.versions.is_from(source) else table.replace(training_rows(space), source)
 
 
 def training_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

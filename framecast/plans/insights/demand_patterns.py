@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from framecast.domain import CATEGORY_SIGNALS, MONTH, SEASONS, TARGET
 from framecast.functions.dates import season_flags
 from framecast.functions.quantities import floor_zero
-from framecast.operators.joins import join_monthly
+from framecast.operators.joins import join_monthly, lookup
 from framecast.operators.ordering import with_running_total
 from framecast.operators.profiling import stack_as_text
 from framecast.operators.statistics import Distribution, bootstrap_mean
 from framecast.plans.demand.feed import booked_lines, monthly_totals
 from framecast.plans.demand.panel import monthly_demand
 from framecast.plans.demand.products import with_brand
-from framecast.plans.demand.training import described_target_rows, target_rows, with_style_and_season
-from framecast.plans.features.advanced import with_sibling_density
+from framecast.plans.demand.training import described_target_rows, styled_target_rows, target_rows
 from framecast.plans.signals.exports import signal_readings
 from framecast.plans.signals.monthly import category_signals, term_signals
 from framecast.sources.inputs import read_input
@@ -43,16 +42,23 @@ PERCENTILE_ACCURACY = 10_000
 
 def mean_demand_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly demand of optical and sun frames by nine attributes, with a 95% margin."""
-    space = Workspace(spark, data_dir)
-    rows = with_style_and_season(described_target_rows(space), space.input("frame_styles"))
+    moments = (
+        styled_target_rows(Workspace(spark, data_dir))
+        .groupBy("segment", *COMPARED_ATTRIBUTES)
+        .agg(F.count("*").alias("rows"), F.sum("demand").alias("total"), F.var_pop("demand").alias("variance"))
+    )
+    # Rows are reduced to one per combination of attributes before each attribute gets a copy of them.
+    key, rows = ["attribute_name", "value_text", "segment"], F.col("rows")
+    group_mean = F.sum("total").over(Window.partitionBy(*key)) / F.sum(rows).over(Window.partitionBy(*key))
     return (
-        stack_as_text(rows, COMPARED_ATTRIBUTES, "attribute_name", keep=["segment", "demand"])
+        stack_as_text(moments, COMPARED_ATTRIBUTES, "attribute_name", keep=["segment", "rows", "total", "variance"])
         .dropna(subset="value_text")
-        .groupBy("attribute_name", "value_text", "segment")
+        .withColumn("squares", rows * (F.col("variance") + (F.col("total") / rows - group_mean) ** 2))
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
-            F.avg("demand").alias("mean_demand"),
-            F.stddev_samp("demand").alias("stddev_demand"),
+            F.sum(rows).alias("row_count"),
+            (F.sum("total") / F.sum(rows)).alias("mean_demand"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(rows) - 1)).alias("stddev_demand"),
         )
         .withColumn("margin_95", NORMAL_95 * F.col("stddev_demand") / F.sqrt("row_count"))
     )
@@ -173,13 +179,15 @@ def bootstrap_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cannibalization_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how four-month demand per frame varies with the number of its lookalikes."""
+    niche, rows = [MONTH, "lookalike_id"], described_target_rows(Workspace(spark, data_dir))
+    sums = materialize(rows.groupBy(*niche, "region_code").agg(F.count("*").alias("rows"), F.sum(TARGET).alias("total")))
     points = (
-        with_sibling_density(described_target_rows(Workspace(spark, data_dir)))
+        lookup(sums, sums.groupBy(*niche).agg(F.sum("rows").alias("sibling_density")), niche)
         .groupBy("region_code", "sibling_density")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.count_distinct("lookalike_id").alias("lookalike_count"),
-            F.sum(TARGET).alias("total"),
+            F.sum("total").alias("total"),
         )
     )
     return _with_relative_mean(points, "region_code", "mean_demand_4m", "relative_demand")

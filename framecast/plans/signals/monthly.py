@@ -1,6 +1,6 @@
 """The monthly signal table that demand rows and new products are joined to."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from framecast.sources.workspace import Workspace
 
 CATEGORY_MEANS = tuple(f"{name}_3m_avg" for name in CATEGORY_SIGNALS)
 CATEGORY_CHANGES = tuple(f"{name}_pct_change" for name in CATEGORY_SIGNALS)
+SIGNAL_COLUMNS = (*CATEGORY_SIGNALS, *CATEGORY_MEANS, *CATEGORY_CHANGES, *TERM_SIGNALS)
 SIGNAL_SCHEMA = ", ".join(
     [f"{name} int" for name in CATEGORY_SIGNALS]
     + [f"{name} double" for name in (*CATEGORY_MEANS, *CATEGORY_CHANGES, *TERM_SIGNALS)]
@@ -34,15 +35,20 @@ def category_signals(trends: DataFrame) -> DataFrame:
     return months.select(MONTH, *CATEGORY_SIGNALS).withColumns(derived)
 
 
-def term_signals(readings: DataFrame, columns: Sequence[str] = TERM_SIGNALS) -> DataFrame:
-    """One row per month and one column per wanted term; ``trend_x`` holds the signal ``Trend_x``."""
-    signals = [SIGNAL_PREFIX + column[len(SIGNAL_PREFIX) :] for column in columns]
-    wanted = F.col("signal_name").isin(signals) & is_first_of_month(F.col("signal_date"))
+def signal_columns(readings: DataFrame, signals: Mapping[str, str]) -> DataFrame:
+    """One row per month and one column per wanted signal; ``signals`` gives each column's signal name."""
+    wanted = F.col("signal_name").isin(list(signals.values())) & is_first_of_month(F.col("signal_date"))
     interest = [
         F.max(F.when(F.col("signal_name") == signal, F.col("interest"))).alias(column)
-        for signal, column in zip(signals, columns)
+        for column, signal in signals.items()
     ]
-    return readings.where(wanted).groupBy(F.col("signal_date").alias(MONTH)).agg(*interest)
+    months = readings.where(wanted).withColumnRenamed("signal_date", MONTH)
+    return months.groupBy(MONTH).agg(*interest) if interest else months.select(MONTH)
+
+
+def term_signals(readings: DataFrame, columns: Sequence[str] = TERM_SIGNALS) -> DataFrame:
+    """The ``signal_columns`` of known terms; ``trend_x`` holds the signal ``Trend_x``."""
+    return signal_columns(readings, {column: SIGNAL_PREFIX + column[len(SIGNAL_PREFIX) :] for column in columns})
 
 
 def monthly_signals(space: Workspace) -> DataFrame:

@@ -59,6 +59,13 @@ def test_monthly_rows_are_never_shuffled_or_sorted_on_the_way_to_the_target(spar
     assert "Sort" not in after_unpacking
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_styles_are_joined_before_a_series_is_unpacked_into_months(spark, small_dir):
+    after_unpacking, before = executed_plan(training_rows(Workspace(spark, small_dir))).split("posexplode(history")
+    assert "Exchange hashpartitioning" not in after_unpacking
+    assert "Exchange hashpartitioning(style_code" in before
+
+
 def test_groups_are_limited_before_the_shuffle(spark, small_dir):
     before_shuffle = executed_plan(review_queue(spark, small_dir)).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle
