@@ -70,34 +70,27 @@ def with_blockwise_forward_sum(
     )
 
 
-def leading_share(
-    df: DataFrame, order: Sequence[str], share: Fraction, block_rows: int = BLOCK_ROWS
-) -> Column:
+def leading_share(df: DataFrame, order: Sequence[str], share: Fraction) -> Column:
     """A condition that holds for exactly the first ``floor(share * n)`` rows in ``order``.
 
     ``order`` is unique, has no nulls and starts with the month. Counts per month find the month
     in which the cut falls, and only that month is ranked. The result compares each row with the
     first row beyond the cut, so applying it needs no shuffle.
     """
-    month = order[0]
-    month_sizes = sorted(df.groupBy(month).count().collect())
+    # Months are collected as day numbers, because Python has no dates in the year 0.
+    day, within_month = F.unix_date(order[0]), order[1:]
+    month_sizes = sorted(df.groupBy(day).count().collect())
     to_skip = math.floor(share * sum(size for _, size in month_sizes))
-    for month_start, size in month_sizes:
+    for first_day, size in month_sizes:
         if to_skip < size:
-            keys = df.where(F.col(month) == month_start).select(*order)
-            cut = _row_after(keys, to_skip, fits_one_task=size <= block_rows)
-            return F.struct(*order) < F.struct(*[F.lit(cut[name]).alias(name) for name in order])
+            month = F.date_from_unix_date(F.lit(first_day))
+            numbered = with_position(df.where(F.col(order[0]) == month).select(*within_month), within_month, "_position")
+            cut = [month, *map(F.lit, numbered.where(F.col("_position") == to_skip + 1).first())]
+            return F.struct(*order) < F.struct(*[value.alias(name) for name, value in zip(order, cut)])
         to_skip -= size
     return F.lit(True)
 
 
-def _row_after(keys: DataFrame, skipped: int, fits_one_task: bool) -> Row:
-    if fits_one_task:
-        return keys.orderBy(keys.columns).offset(skipped).first()
-    numbered = with_position(keys, keys.columns, "_position")
-    return numbered.where(F.col("_position") == skipped + 1).first()
-
-
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in ``order``, ranked from 1. Each task passes on at most ``k`` rows."""
     return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))

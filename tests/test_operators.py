@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from framecast.operators import ordering, timeseries
 from framecast.operators.columns import matching_names, normalize_names
 from framecast.operators.guards import collect_at_most, require_same_row_count
+from framecast.operators.joins import lookup
 from framecast.operators.statistics import Distribution, bootstrap_mean
 from framecast.plans.forecasting.training_logs import early_stopping
 from framecast.sources.rows import small_table
@@ -78,12 +79,11 @@ def test_blockwise_forward_sum_sees_across_blocks_but_not_across_groups(spark, b
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("block_rows", [0, 1000])
 @pytest.mark.parametrize(("count", "leading"), [(0, 0), (1, 0), (11, 8), (35, 28), (200, 160)])
-def test_leading_share_cuts_exactly(spark, count, leading, block_rows):
+def test_leading_share_cuts_exactly(spark, count, leading):
     rows = [(month(index // 7), f"item {index}") for index in range(count)]
     df = small_table(spark, rows, "month_start date, name string")
-    is_early = ordering.leading_share(df, df.columns, Fraction(4, 5), block_rows)
+    is_early = ordering.leading_share(df, df.columns, Fraction(4, 5))
     assert_same_rows(df.where(is_early), sorted(rows)[:leading])
 
 
@@ -144,3 +144,15 @@ def test_features_are_chosen_by_name_once_each_and_in_order():
     names = ["x_lag3", "Is_other", "trend_a_lag3", "glasses", "glasses_3m_avg", "is_summer", "x_lag3"]
     chosen = matching_names(names, prefixes=["trend_", "is_"], parts=["_lag"], exact=["glasses"])
     assert chosen == ("x_lag3", "trend_a_lag3", "glasses", "is_summer")
+
+
+def test_the_cut_may_fall_in_the_year_zero(spark):
+    df = spark.range(10).select(F.make_date(F.floor(F.col("id") / 9), F.lit(1), F.lit(1)).alias("month_start"), "id")
+    early = df.where(ordering.leading_share(df, df.columns, Fraction(4, 5)))
+    assert_same_rows(early.select("id"), spark.range(8))
+
+
+def test_a_lookup_matches_keys_of_different_types(spark):
+    facts = small_table(spark, [(1,), (2,), (None,)], "key int")
+    dimension = small_table(spark, [(1, "one"), (2**40, "far"), (None, "none")], "key bigint, name string")
+    assert_same_rows(lookup(facts, dimension, ["key"]), [(1, "one"), (2, None), (None, None)])
