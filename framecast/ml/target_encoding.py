@@ -4,7 +4,6 @@ The weight of the category's own mean is the empirical Bayes estimate of Micci-B
 comes from one of six sources: the train rows without fold 0, ..., without fold 4, or all of them.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,26 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framecast.functions.literals import constant
-from framecast.functions.text import as_category
-from framecast.operators.joins import lookup
-from framecast.operators.ordering import top_k_per_group
-from framecast.sources.scratch import scratch_folder
+from framecast.ml.categories import CategoryTable, join_categories, stack_categories
 
 FOLDS = 5
 ALL_FOLDS = FOLDS
 
-# A column with no more categories than this has its codes put into the plan, which spares a join.
-MAX_INLINE_CODES = 64
-
 _SOURCES = "array<struct<rows: bigint, total: double, squares: double>>"
+_SUMS = f"sources {_SOURCES}"
 
 
 @dataclass(frozen=True)
 class TargetEncoder:
-    """Label sums per column, category and source. They stay stored, so categories may be countless."""
+    """Label sums per column, category and source."""
 
-    spark: SparkSession
-    path: str
+    sums: CategoryTable
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str], label: Column, fold: Column) -> "TargetEncoder":
@@ -44,13 +37,16 @@ class TargetEncoder:
             for x in labels
         ]
         categories = stack_categories(rows, columns, keep=["label", "fold"]).groupBy("feature", "category")
-        path = scratch_folder(train.sparkSession).child("label_sums")
-        categories.agg(F.array(sources).alias("sources")).write.partitionBy("feature").parquet(path)
-        return cls(train.sparkSession, path)
+        return cls(CategoryTable.store(categories.agg(F.array(sources).alias("sources")), _SUMS))
 
     def save(self, path: str) -> None:
-        """Copy the sums into a new folder, from which ``TargetEncoder(spark, path)`` reads them."""
-        self._sums().write.partitionBy("feature").parquet(path)
+        """Copy the sums into a new folder."""
+        CategoryTable.store(self.sums.read(), _SUMS, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TargetEncoder":
+        """The encoder that ``save`` left in a folder."""
+        return cls(CategoryTable(spark, path, _SUMS))
 
     @property
     def train_rows(self) -> int:
@@ -65,48 +61,18 @@ class TargetEncoder:
         source = F.lit(ALL_FOLDS) if fold is None else F.coalesce(fold, F.lit(ALL_FOLDS))
         means = constant([sums["rows"] and sums["total"] / sums["rows"] for sums in self._overall], "array<double>")
         code = F.coalesce(F.get("_codes", "_source"), F.get(means, "_source"), F.lit(0.0))
-        return self._with_codes(df, column).withColumn("_source", source).select(*df.columns, code.alias(name))
-
-    def _with_codes(self, df: DataFrame, column: str) -> DataFrame:
-        category, first_codes = as_category(F.col(column)), self._first_codes[column]
-        if len(first_codes) <= MAX_INLINE_CODES:
-            codes = constant(first_codes, "map<string, array<double>>")
-            return df.withColumn("_codes", F.try_element_at(codes, category))
-        # Reading one column's folder alone lets Spark see how large that column's table is.
-        sums = self._sums(f"feature={column}")
-        table = sums.select(F.col("category").alias("_category"), self._codes().alias("_codes"))
-        return lookup(df.withColumn("_category", category), table, ["_category"])
-
-    def _sums(self, subfolder: str = "") -> DataFrame:
-        schema = f"category string, sources {_SOURCES}, feature string"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{subfolder}")
-
-    def _codes(self) -> Column:
-        return F.zip_with("sources", constant(self._overall, _SOURCES), _shrunken_mean)
+        codes = F.zip_with("sources", constant(self._overall, _SOURCES), _shrunken_mean)
+        coded = join_categories(df, column, self.sums.of(column).select("category", codes.alias("_codes")))
+        return coded.withColumn("_source", source).select(*df.columns, code.alias(name))
 
     @cached_property
     def _overall(self) -> list[dict]:
         """The sums of each source over all categories. Every column gives the same ones."""
-        sources = self._sums().select("feature", F.posexplode("sources").alias("source", "sums"))
+        sources = self.sums.read().select("feature", F.posexplode("sources").alias("source", "sums"))
         totals = [F.sum(f"sums.{name}").alias(name) for name in ("rows", "total", "squares")]
         found = sorted(sources.groupBy("feature", "source").agg(F.struct(totals).alias("sums")).collect())
         return [row.sums.asDict() for row in found[: ALL_FOLDS + 1]]
 
-    @cached_property
-    def _first_codes(self) -> dict[str, dict]:
-        """Per column, just enough of its codes to tell whether that is all of them."""
-        heads = top_k_per_group(self._sums(), ["feature"], ["category"], MAX_INLINE_CODES + 1, "place")
-        codes = defaultdict(dict)
-        for feature, category, by_source in heads.select("feature", "category", self._codes()).collect():
-            codes[feature][category] = by_source
-        return codes
-
-
-def stack_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and column, with the column's name as ``feature`` and its ``category``."""
-    categories = df.select(*keep, *[as_category(F.col(name)).alias(name) for name in columns])
-    return categories.unpivot(list(keep), list(columns), "feature", "category")
-
 
 def _mean(sums: Column) -> Column:
     return F.try_divide(sums["total"], sums["rows"])

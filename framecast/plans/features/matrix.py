@@ -1,5 +1,7 @@
 """The linear models' features. Every encoder is fitted on train rows only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,17 @@ def label() -> Column:
     return floor_zero(F.col(TARGET))
 
 
-def fit_features(train: DataFrame) -> LinearFeatures:
+def fit_features(train: DataFrame, numeric: Sequence[str] = NUMERIC) -> LinearFeatures:
     """Fit scaling, target codes and vocabulary on the given rows."""
     return LinearFeatures.fit(
-        train, numeric=NUMERIC, coded=CODED, one_hot=ONE_HOT, label=label(), fold=month_fold()
+        train, numeric=numeric, coded=CODED, one_hot=ONE_HOT, label=label(), fold=month_fold()
     )
 
 
 def feature_rows(split: DataFrame, features: LinearFeatures) -> DataFrame:
-    """A split table as keys, label and feature vector; train rows are coded out of fold."""
+    """A split table as keys, label and sparse feature vector; train rows are coded out of fold."""
     encoded = features.transform(split, F.when(is_train(), month_fold()))
-    return encoded.select(*PANEL_KEY, "split_name", label().alias(LABEL), "features")
+    return encoded.select(*PANEL_KEY, "split_name", label().alias(LABEL), "numbers", "slots")
 
 
 def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +61,13 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six attributes as slots of the train rows' vocabulary, by number and by name."""
     split = with_split(training_columns(Workspace(spark, data_dir), *ONE_HOT))
     vocabulary = Vocabulary.fit(split.where(is_train()), ONE_HOT)
-    return split.select(
+    return vocabulary.encode(split).select(
         *PANEL_KEY,
         "split_name",
-        F.lit(len(vocabulary.names)).alias("slot_count"),
-        vocabulary.active_slots().alias("active_slots"),
-    ).withColumn("active_names", vocabulary.slot_names(F.col("active_slots")))
+        F.lit(vocabulary.size).alias("slot_count"),
+        F.col("slots").alias("active_slots"),
+        F.col("slot_names").alias("active_names"),
+    )
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,4 +79,5 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     split = with_split(training_columns(space, *NUMERIC, *CODED, *ONE_HOT))
     features = fit_features(split.where(is_train()))
     space.report("feature_matrix", feature_names=features.names)
-    return feature_rows(split, features).withMetadata("features", {"feature_names": features.names})
+    vector = features.written_out().alias("features", metadata={"feature_names": features.names})
+    return feature_rows(split, features).select(*PANEL_KEY, "split_name", LABEL, vector)
