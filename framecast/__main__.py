@@ -12,7 +12,7 @@ from framecast.session import get_session
 from framecast.sources.csv_files import write_csv
 
 # A job's keyword parameters of these types become options.
-OPTION_TYPES = {int: int, str: str, str | None: str}
+OPTION_TYPES = {int: int, int | None: int, str: str, str | None: str}
 
 
 def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:

@@ -10,7 +10,7 @@ from framecast.operators.joins import lookup
 from framecast.operators.timeseries import sum_into_years, unpack_years
 from framecast.plans.demand.panel import DEMAND_SCHEMA, monthly_demand
 from framecast.plans.demand.report import DEMAND_SHEET, TOLERANCE, kept_rows, unpivot_months
-from framecast.plans.demand.training import with_known_target
+from framecast.plans.demand.training import target_rows, with_known_target
 from framecast.sources.scratch import materialize
 from framecast.sources.tables import KeyedTable
 from framecast.sources.workbooks import faults, scan_workbooks, sheet_rows
@@ -85,7 +85,7 @@ def workbook_demand_load(spark: SparkSession, data_dir: str, out_dir: str | None
 def panel_restatement_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the panel, merge the received workbooks into it, and read it back."""
+    """Merge the received workbooks into the stored panel, and read it back. Earlier restatements stay."""
     space = Workspace(spark, data_dir, out_dir)
     panel, figures = _store_panel_and_figures(space)
     restate(panel, figures, space.input("workbook_files"))
@@ -99,23 +99,33 @@ def training_target_refresh(
     space = Workspace(spark, data_dir, out_dir)
     panel, figures = _store_panel_and_figures(space)
     targets = space.keyed_table("targets", PANEL_KEY)
-    old_targets = with_known_target(panel.read()).select(*PANEL_KEY, TARGET)
-    side_by_side(
-        spark,
-        lambda: targets.replace(old_targets),
-        lambda: restate(panel, figures, space.input("workbook_files")),
-    )
-    changes = materialize(changed_targets(targets.read(), panel.read(), figures))
+
+    def store_old_targets() -> None:
+        if not targets.versions.is_from(source := space.fingerprint("demand_report")):
+            targets.replace(target_rows(space).select(*PANEL_KEY, TARGET), source)
+
+    side_by_side(spark, store_old_targets, lambda: restate(panel, figures, space.input("workbook_files")))
+    merged = panel.read()
+    changes = materialize(changed_targets(targets.read(), merged, merged.where(F.col("change_kind") != "kept")))
     targets.upsert(changes.select(*PANEL_KEY, F.col("new_demand_4m").alias(TARGET)))
     return changes
 
 
-def _store_panel_and_figures(space: Workspace) -> tuple[KeyedTable, DataFrame]:
-    panel = restated_panel(space)
+def _store_panel_and_figures(space: Workspace) -> list:
+    return side_by_side(space.spark, lambda: _panel_of_current_report(space), lambda: load_workbooks(space))
+
+
+def _panel_of_current_report(space: Workspace) -> KeyedTable:
+    """The stored panel. If the report has changed, the restated figures are laid over the new one."""
+    panel, source = restated_panel(space), space.fingerprint("demand_report")
+    if panel.versions.is_from(source):
+        return panel
     unrestated = {"change_kind": F.lit("kept"), **{name: F.lit(None) for name in PRECEDENCE}}
-    _, figures = side_by_side(
-        space.spark,
-        lambda: panel.replace(monthly_demand(space).withColumns(unrestated)),
-        lambda: load_workbooks(space),
-    )
-    return panel, figures
+    rows, key = monthly_demand(space).withColumns(unrestated), list(PANEL_KEY)
+    if panel.exists():
+        rows, restated = materialize(rows), panel.read().where(F.col("change_kind") != "kept").drop("change_kind")
+        kinds = rows.select(*key, F.lit("updated").alias("change_kind"))
+        carried = restated.join(kinds, key, "left").fillna({"change_kind": "inserted"})
+        rows = rows.join(restated, key, "left_anti").unionByName(carried)
+    panel.replace(rows, source)
+    return panel

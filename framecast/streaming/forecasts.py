@@ -68,20 +68,20 @@ def review_override_writers(space: Workspace, replies: DataFrame) -> list[DataSt
 
 
 def stream_forecast_tracking(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
 ) -> DataFrame:
     """Stream the feed into the demand booked so far against each forecast's four months."""
     space = Workspace(spark, data_dir, out_dir)
-    replay(space, "demand_lines", forecast_tracking_writers)
+    replay(space, "demand_lines", forecast_tracking_writers, state_partitions)
     return forecast_tracking(space).read()
 
 
 def stream_review_overrides(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
 ) -> DataFrame:
     """Stream retried, repeated and unordered replies into each forecast's current override."""
     space = Workspace(spark, data_dir, out_dir)
-    replay(space, "review_replies", review_override_writers)
+    replay(space, "review_replies", review_override_writers, state_partitions)
     return review_overrides(space).read().drop("replied_at")
 
 

@@ -89,22 +89,28 @@ def sibling_density_writers(space: Workspace, lines: DataFrame) -> list[DataStre
     return [upserting(space, "sibling_density", densities, sibling_densities(space))]
 
 
-def stream_monthly_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_monthly_demand(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the feed into monthly demand per series, quarantining the lines that fit none."""
     space = Workspace(spark, data_dir, out_dir)
-    replay(space, "demand_lines", monthly_demand_writers)
+    replay(space, "demand_lines", monthly_demand_writers, state_partitions)
     return booked_demand(space).read()
 
 
-def stream_line_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_line_enrichment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the feed into a table of lines with their attributes, season flags and signals."""
     space = Workspace(spark, data_dir, out_dir)
-    replay(space, "demand_lines", line_enrichment_writers)
+    replay(space, "demand_lines", line_enrichment_writers, state_partitions)
     return enriched_lines(space).read()
 
 
-def stream_sibling_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sibling_density(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the feed into the number of lookalike frames that compete in each month."""
     space = Workspace(spark, data_dir, out_dir)
-    replay(space, "demand_lines", sibling_density_writers)
+    replay(space, "demand_lines", sibling_density_writers, state_partitions)
     return sibling_densities(space).read()

@@ -1,5 +1,6 @@
 """Reading a landing folder as a stream, running writers over it, and replaying stored tables."""
 
+import posixpath
 import threading
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,8 @@ from framecast.sources.workspace import Workspace
 Writers = Callable[[Workspace, DataFrame], Sequence[DataStreamWriter]]
 
 DELIVERIES = 3
+PARTITION_SETTING = "spark.sql.shuffle.partitions"
+DEFAULT_STATE_PARTITIONS = 16
 
 # Copies and late lines may arrive at any distance, so no watermark can expire state. RocksDB keeps
 # that state on disk instead of the heap, and checkpoints only what each batch changed.
@@ -80,19 +83,23 @@ def appending(
     return for_each_batch(space, name, rows, append)
 
 
-def start(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
-    """Start writers, with the state settings above wherever the session has none of its own."""
-    defaults = {
-        **STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    with _STARTING, temporary_settings(spark, unset_among(spark, defaults)):
-        return [writer.start() for writer in writers]
+def start(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], state_partitions: int | None = None
+) -> list[StreamingQuery]:
+    """Start writers, with the state settings above wherever the session has none of its own.
+
+    A stream's first start fixes its ``state_partitions`` for good, so choose them for the state that it will
+    grow to. They default to the session's shuffle partitions if it sets any, and never follow the cores.
+    """
+    with _STARTING:
+        partitions = state_partitions or spark.conf.get(PARTITION_SETTING, None) or DEFAULT_STATE_PARTITIONS
+        with temporary_settings(spark, {**unset_among(spark, STATE_SETTINGS), PARTITION_SETTING: str(partitions)}):
+            return [writer.start() for writer in writers]
 
 
-def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], state_partitions: int | None = None) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers])
+    queries = start(spark, [writer.trigger(availableNow=True) for writer in writers], state_partitions)
     try:
         for query in queries:
             query.awaitTermination()
@@ -101,24 +108,31 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def replay(space: Workspace, table: str, writers: Writers, deliveries: int = DELIVERIES) -> None:
-    """Backfill a stream from a stored input table, which reaches it in several deliveries.
+def replay(space: Workspace, table: str, writers: Writers, state_partitions: int | None = None) -> None:
+    """Feed a stream from a stored input table, which reaches it in several deliveries.
 
-    The stream catches up and stops after each delivery, like a scheduled job. An interrupted
-    replay continues with the deliveries that are left.
+    The stream catches up and stops after each delivery, like a scheduled job. An interrupted replay
+    continues with the deliveries that are left. Once the table has changed, the next replay delivers
+    the rows whose id, the table's first column, has not arrived before.
     """
-    folder = Folder(space.spark, space.out.child("replays", writers.__name__))
-    staged = Versions(space.spark, folder.child("staged"))
-    if not staged.live():
-        delivery = F.pmod(F.monotonically_increasing_id(), deliveries)
-        with staged.new() as path:
-            space.input(table).withColumn("delivery", delivery).write.parquet(path, partitionBy="delivery")
-    waiting, landing = Folder(space.spark, staged.live()[0]), Folder(space.spark, folder.child("landing"))
+    spark, folder = space.spark, Folder(space.spark, space.out.child("replays", writers.__name__))
+    staged, landing = Versions(spark, folder.child("staged")), Folder(spark, folder.child("landing"))
     landing.create()
-    ready = writers(space, read_landing(space.spark, landing.path, table))
+    if not staged.is_from(source := space.fingerprint(table)):
+        rows = space.input(table)
+        if landing.names():
+            arrived = spark.read.schema(rows.schema).parquet(landing.path, recursiveFileLookup=True)
+            rows = rows.join(arrived, rows.columns[0], "left_anti")
+        with staged.new(source=source) as path:
+            delivery = F.pmod(F.monotonically_increasing_id(), DELIVERIES)
+            rows.withColumn("delivery", delivery).write.parquet(path, partitionBy="delivery")
+    waiting = Folder(spark, staged.live()[0])
+    dock = Folder(spark, landing.child(posixpath.basename(waiting.path)))
+    dock.create()
+    ready = writers(space, read_landing(spark, landing.path, table))
     undelivered = [name for name in waiting.names() if name.startswith("delivery=")]
     for name in undelivered:
-        waiting.move(name, landing)
-        catch_up(space.spark, ready)
+        waiting.move(name, dock)
+        catch_up(spark, ready, state_partitions)
     if not undelivered:
-        catch_up(space.spark, ready)
+        catch_up(spark, ready, state_partitions)

@@ -59,8 +59,10 @@ def workbook_intake_writers(space: Workspace, files: DataFrame) -> list[DataStre
     return [for_each_batch(space, "workbook_intake", files, load)]
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the received workbooks into stored figures, and give the ledger of all files."""
     space = Workspace(spark, data_dir, out_dir)
-    replay(space, "workbook_files", workbook_intake_writers)
+    replay(space, "workbook_files", workbook_intake_writers, state_partitions)
     return workbook_ledger(space).read().drop("detail")
