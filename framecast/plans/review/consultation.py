@@ -1,5 +1,7 @@
 """Choosing forecasts for review and putting them to a language model."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from framecast.domain import MONTH, TARGET
 from framecast.functions.quantities import mae
 from framecast.operators.concurrency import spread
 from framecast.operators.ordering import top_k, top_k_per_group
-from framecast.plans.demand.training import training_rows
-from framecast.plans.review.accuracy import with_context
-from framecast.plans.review.prompts import prompts_for, with_prompt
+from framecast.plans.demand.products import with_style_attributes
+from framecast.plans.review.accuracy import CONTEXT, settled_forecasts
+from framecast.plans.review.prompts import prompts_for
 from framecast.plans.review.replies import VERDICT, judge_replies, with_verdict
 from framecast.plans.review.respondents import HostedModel, Respondent, TextReviewer, asking, dry_run_reply, replaying
 from framecast.sources.inputs import read_input
@@ -39,9 +41,10 @@ def review_largest(space: Workspace, name: str, respondent: Respondent, count: i
 
     Ranking by the outcome suits a backtest. Live plans are ranked by ``review_queue``.
     """
-    settled = with_context(space.input("issued_forecasts"), training_rows(space)).dropna(subset=TARGET)
-    largest = top_k(settled, [F.desc(TARGET), "forecast_id"], count, "review_rank")
-    reviewed = with_verdict(respondent(materialize(with_prompt(largest))))
+    largest = top_k(settled_forecasts(space), [F.desc(TARGET), "forecast_id"], count, "review_rank")
+    described = with_style_attributes(prompts_for(space, largest), space.input("frame_styles"))
+    prompts = described.select(*largest.drop(TARGET).columns, *CONTEXT, "facts", "prompt")
+    reviewed = with_verdict(respondent(materialize(prompts)))
     chosen = Window.partitionBy()
     errors = {
         "mae_before": mae(F.col("forecast_quantity") - F.col(TARGET)).over(chosen),
@@ -84,21 +87,21 @@ def bulk_forecast_review(
     out_dir: str | None = None,
     *,
     reviewer: TextReviewer = dry_run_reply,
-    instalments: int = 3,
+    rows_per_instalment: int = 20_000,
     calls_per_task: int = 1,
 ) -> DataFrame:
     """Put every issued forecast to a reviewer, by default the dry-run one.
 
-    The answers, failures included, are stored in instalments. A restart asks only about the
-    forecasts that have no stored answer, so a stop costs at most one instalment of calls.
+    The answers, failures included, are stored in instalments of ``rows_per_instalment``. A restart asks
+    only about the forecasts that have no stored answer, so a stop repeats at most that many calls.
     """
     space = Workspace(spark, data_dir, out_dir)
     forecasts, answers = space.input("issued_forecasts"), space.table("answers", ANSWERS_SCHEMA)
-    unanswered = prompts_for(space, forecasts.join(answers.read(), "forecast_id", "left_anti"))
-    instalment = F.pmod(F.xxhash64("forecast_id"), instalments).alias("instalment")
-    pending = materialize(unanswered.select("forecast_id", "prompt", instalment), ["instalment"])
+    unanswered = with_position(forecasts.join(answers.read(), "forecast_id", "left_anti"), ["forecast_id"], "place")
+    instalment = F.floor((F.col("place") - 1) / rows_per_instalment).alias("instalment")
+    pending = materialize(prompts_for(space, unanswered).select("forecast_id", "prompt", instalment), ["instalment"])
     respond = asking(reviewer, calls_per_task)
-    for number in range(instalments):
+    for number in range(math.ceil(pending.count() / rows_per_instalment)):
         answers.append(respond(spread(pending.where(F.col("instalment") == number))))
     verdicts = judge_replies(answers.read(), forecasts)
     return verdicts.select("forecast_id", "forecast_quantity", *VERDICT, "error_text")
