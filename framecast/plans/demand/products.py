@@ -13,8 +13,8 @@ from framecast.operators.guards import collect_at_most
 from framecast.operators.joins import lookup
 from framecast.sources.inputs import read_input
 
-# Rules are settings that travel with the plan, so their number is checked.
-MAX_COLOR_RULES = 10_000
+# Rules are settings that travel with the plan, so their number is checked against this session setting.
+MAX_RULES_SETTING, DEFAULT_MAX_RULES = "spark.framecast.maxColorRules", "10000"
 
 # Sizes that stand for none: nothing at all, and what is left of a size that was cut off.
 PLACEHOLDER_SIZES = ("", "5")
@@ -24,7 +24,8 @@ COLOR_ATTRIBUTES = ("color_base", "color_finish", "is_multicolor")
 
 def load_color_rules(rules: DataFrame) -> list[Rule]:
     """The colour rules in order of precedence."""
-    rows = collect_at_most(rules, MAX_COLOR_RULES, "colour rules")
+    limit = int(rules.sparkSession.conf.get(MAX_RULES_SETTING, DEFAULT_MAX_RULES))
+    rows = collect_at_most(rules, limit, f"colour rules; {MAX_RULES_SETTING} allows more")
     rows.sort(key=lambda row: row.rule_no)
     return [Rule(row.keyword, row.color_family, row.unless_text) for row in rows]
 

@@ -10,10 +10,18 @@ from framecast.plans.demand.products import (
     with_product_attributes,
     with_style_parts,
 )
-from framecast.plans.demand.standard_colors import standard_color_rules
 from framecast.sources.rows import small_table
 from tests.support import assert_same_rows
 
+# Rules made up for these tests. The first is a short stem that shadows a later rule.
+RULES = [
+    text.Rule("SOFT C", "brown", unless="COBALT"),
+    text.Rule("COBALT", "blue"),
+    text.Rule("CORAL", "red"),
+    text.Rule("BLACK", "black"),
+    text.Rule("SLATE", "grey"),
+]
+
 
 def assert_maps(spark, function, cases, kind="string"):
     values = small_table(spark, [(value,) for value in cases], f"value {kind}")
@@ -72,28 +80,25 @@ def test_style_texts_split_into_size_and_colour(spark):
     assert_same_rows(with_style_parts(texts), cases)
 
 
-def test_standard_colour_rules_apply_in_order(spark):
+def test_colour_rules_apply_in_order(spark):
     cases = [
         ("BLACK MATTE", "black", "matte", 0),
-        ("MATTE BLUE", "blue", "matte", 0),
-        ("MATTE BROWN", "black", "matte", 0),
-        ("MATTE GREEN", "grey", "matte", 0),
-        ("DARK BLUE", "grey", "shiny", 0),
-        ("DARK HAVANA", "tortoise", "shiny", 0),
-        ("WOLF GREY", "grey", "matte", 0),
-        ("SATIN GOLD", "grey", "satin", 0),
-        ("LIGHT GOLD", "green", "shiny", 0),
-        ("BRUSHED SILVER", "silver", "brushed", 0),
-        ("black-gold", "black", "shiny", 1),
-        ("NAVY/MATTE RED", "blue", "matte", 1),
-        ("RED//BLUE", "red", "shiny", 0),
+        ("SOFT COBALT", "blue", "shiny", 0),
+        ("SOFT CORAL", "brown", "shiny", 0),
+        ("SLATE COBALT", "blue", "shiny", 0),
+        ("WOLF SLATE", "grey", "matte", 0),
+        ("SATIN CORAL", "red", "satin", 0),
+        ("BRUSHED SLATE", "grey", "brushed", 0),
+        ("black-cobalt", "black", "shiny", 1),
+        ("SLATE/MATTE CORAL", "grey", "matte", 1),
+        ("CORAL//COBALT", "red", "shiny", 0),
         ("/RED", "Don't know", "shiny", 1),
         ("ZEBRA", "other", "shiny", 0),
         (" ", None, None, 0),
         (None, None, None, 0),
     ]
     colors = small_table(spark, [case[:1] for case in cases], "color_text string")
-    assert_same_rows(with_color_classes(colors, standard_color_rules()), cases)
+    assert_same_rows(with_color_classes(colors, RULES), cases)
 
 
 @pytest.mark.parametrize(
@@ -113,5 +118,5 @@ def test_standard_colour_rules_apply_in_order(spark):
 )
 def test_product_attributes(spark, descriptors, attributes, position):
     products = small_table(spark, [descriptors], "brand_line string, material_no string, style_text string")
-    described = with_market_position(with_product_attributes(products, standard_color_rules()))
+    described = with_market_position(with_product_attributes(products, RULES))
     assert_same_rows(described, [descriptors + attributes + position])

@@ -82,17 +82,19 @@ def test_the_command_line_goes_from_received_files_to_a_training_table(spark, tm
         "demand/2023.xlsx": workbook({"Brand View": demand, "Notes": [["x"]]}),
         "demand/empty.xlsm": b"",
         "demand/web page.xlsx": b"<html>",
-        "catalog/Ondrix Bay/new.xlsx": workbook({"OPH": catalog}),
-        "trends/metal + more.csv": '"Time","metal eyewear"\r\n"2023-01-01",61\r\n'.encode("utf-8-sig"),
-        "category_trends.csv": b"Time,Glasses,Sunglasses,Glasses_pct_change\n1/1/2023,43,,-4.65%\n",
-        "styles.csv": b",StyleCode,Material,Shape,FrameType\n0,007,Metal,Round,Rimless\n1,007,Wood,Oval,\n",
+        "catalog/Ondrix Bay_new_2025.xlsx": workbook({"OPH": catalog}),
+        "lookups/trends/metal + more.csv": '"Time","metal eyewear"\r\n"2023-01-01",61\r\n'.encode("utf-8-sig"),
+        "lookups/category_trends.csv": b"Time,Glasses,Sunglasses,Glasses_pct_change\n1/1/2023,43,,-4.65%\n",
+        "lookups/color_rules.csv": b"keyword,unless_text,color_family\nHAVANA,,tortoise\nONYX,,black\n",
+        "styles/all.csv": b",StyleCode,Material,Shape,FrameType\n0,007,Metal,Round,Rimless\n1,007,Wood,Oval,\n",
     }
     for name, content in received.items():
         (tmp_path / "received" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "received" / name).write_bytes(content)
 
     data_dir, result = str(tmp_path / "data"), str(tmp_path / "result")
-    main(["import_files", data_dir, "--source-dir", str(tmp_path / "received"), "--out", out_dir])
+    for _ in range(2):
+        main(["import_files", str(tmp_path / "received"), "--out", data_dir])
     main(["prepare", data_dir, "--out", out_dir])
     main(["signal_file_audit", data_dir, "--save", result])
 
@@ -103,7 +105,7 @@ def test_the_command_line_goes_from_received_files_to_a_training_table(spark, tm
     products = space.table("final_products").read().select("brand_name", "sheet_type", "style_code", "color_base")
     assert_same_rows(products, [("Ondrix Bay", "Optical", "N1", "black")])
     assert_same_rows(spark.read.parquet(result), [("metal + more.csv", "usable", 1, 0, 0)])
-    assert report(out_dir, "unusable_demand_files")["count"] == 1
+    assert sorted(report(data_dir, "unusable_demand_files")["examples"]) == ["empty.xlsm", "web page.xlsx"]
 
 
 def test_the_help_text_lists_every_job():
