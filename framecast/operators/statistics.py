@@ -1,8 +1,7 @@
 """Distributions and their summaries, computed from counts per distinct value."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from framecast.operators.ordering import with_running_total
 from framecast.sources.scratch import materialize
 
+DRAWS_PER_LOT = 2_000_000
+
 
 def correlation(x: Column, y: Column, min_pairs: int = 3) -> Column:
     """Aggregate: Pearson's r over the complete pairs; null if too few or a side is constant."""
@@ -97,31 +98,32 @@ def bootstrap_mean(
 
     This is the Poisson bootstrap (Hanley and MacGibbon, 2006), in which every row is drawn a
     Poisson(1) number of times, so a value that n rows share is drawn Poisson(n) times. The cost
-    follows the distinct values, and no group is gathered anywhere. Each value seeds its own draws,
-    so retries and partitioning do not change the result.
+    follows the distinct values, and no group is gathered anywhere. The values are dealt by hash into
+    lots, each of which draws one matrix from its own seed, so retries and partitioning change nothing.
     """
-    counts = value_counts(df.withColumn(column, F.col(column).cast("double")), column, key)
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum each group's draws within a batch. Resample 0 is the data itself."""
-        for batch in batches:
-            sums = defaultdict(float)
-            for *group, value, rows, value_seed in zip(*batch.to_pydict().values()):
-                drawn = np.random.default_rng(abs(value_seed)).poisson(rows, resamples + 1)
-                drawn[0] = rows
-                sums[tuple(group)] += np.outer([1.0, value], drawn)
-            for group, (size, total) in sums.items():
-                labels = {
-                    name: pa.array([label] * len(size), batch[name].type)
-                    for name, label in zip(key, group)
-                }
-                numbers = {"resample_no": np.arange(len(size)), "size": size, "total": total}
-                yield pa.record_batch(labels | numbers)
-
-    schema = f"{df.select(*key).schema.toDDL()}, resample_no bigint, size double, total double"
+    counts = materialize(value_counts(df.withColumn(column, F.col(column).cast("double")), column, key))
+    lots = counts.count() * resamples // DRAWS_PER_LOT + 1
+
+    def resample(lot: pa.Table) -> pa.Table:
+        """Sum each group's draws within a lot. Resample 0 is the data itself."""
+        lot = lot.sort_by([(name, "ascending") for name in (*key, "value")])
+        values, rows = (lot.column(len(key) + offset).to_numpy() for offset in (0, 1))
+        drawn = np.random.default_rng([seed, lot["lot"][0].as_py()]).poisson(rows[:, None], (len(rows), resamples + 1))
+        drawn[:, 0] = rows
+        places = lot.select(key).append_column("place", [np.arange(len(rows))])
+        firsts = np.sort(places.group_by(key).aggregate([("place", "min")])["place_min"].to_numpy())
+        sums = {
+            "resample_no": np.tile(np.arange(resamples + 1), len(firsts)),
+            "size": np.add.reduceat(drawn, firsts, dtype=float).ravel(),
+            "total": np.add.reduceat(drawn * values[:, None], firsts).ravel(),
+        }
+        return pa.table({name: lot[name].take(firsts.repeat(resamples + 1)) for name in key} | sums)
+
+    schema = f"{counts.select(*key).schema.toDDL()}, resample_no bigint, size double, total double"
     means = (
-        counts.withColumn("seed", F.xxhash64(*key, "value", F.lit(seed)))
-        .mapInArrow(resample, schema)
+        counts.withColumn("lot", F.pmod(F.xxhash64(*key, "value"), F.lit(lots)))
+        .groupBy("lot")
+        .applyInArrow(resample, schema)
         .groupBy(*key, "resample_no")
         .agg(F.sum("size").alias("size"), F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
     )
