@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framecast.domain import MONTH, TARGET
 from framecast.functions.quantities import mae
 from framecast.operators.concurrency import spread
-from framecast.operators.ordering import top_k, top_k_per_group
+from framecast.operators.ordering import top_k, top_k_per_group, with_position
 from framecast.plans.demand.products import with_style_attributes
 from framecast.plans.review.accuracy import CONTEXT, settled_forecasts
 from framecast.plans.review.prompts import prompts_for
