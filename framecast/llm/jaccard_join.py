@@ -8,14 +8,10 @@ partner, whichever they are. So every set takes the cheapest steps, and passes o
 1. Screening indexes whole segments only. A set with more than ``h`` segments that nobody shares has steps
    that find nothing, and leaves. Most of a corpus does. The remaining copies of a text become one node.
 2. The rest also index each segment less one shingle, and choose their steps by the lengths of the lists.
-3. Pairs are never listed. Texts that meet in the chosen lists are put in blocks of bounded size, and one
-   task verifies the candidates between two blocks, exactly, returning one row per text.
-
-A family of different texts that all resemble each other still has quadratically many links to count. That
-work is spread over one task for each pair of its blocks.
+3. ``block_verification`` compares the readers of the chosen lists with their members, exactly.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -24,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framecast.llm.arrays import run_numbers
+from framecast.llm.block_verification import BLOCK_TEXTS, Store, Verifier
 from framecast.llm.components import connected_components
 from framecast.llm.corpus import KEY, KEY_FIELD, doc_key, keyed_texts, map_texts, spare_name, whole_text
 from framecast.llm.shingles import TAG_LIMIT, ShingleSets, SizeBands
@@ -31,13 +28,9 @@ from framecast.operators.joins import lookup
 from framecast.session import temporary_settings
 from framecast.sources.scratch import materialize, temporary_tables
 
-BLOCK_BYTES = 1 << 21
-BLOCK_TEXTS = 1024
 # Each step ends in a stored table, after which its shuffle files are of no more use.
 STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def _sketch(docs: DataFrame, width: int, bands: SizeBands) -> DataFrame:
     """One row for each document and band that it stays in, with the signatures of its filled segments."""
@@ -167,56 +160,11 @@ def _allocate(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_blocks(probes: DataFrame, shared: DataFrame, nodes: DataFrame, block_texts: int, store: Store) -> DataFrame:
-    """Each reader and each member of a chosen list, with its ``block``.
-
-    A node follows the least leader of its lists, which brings similar texts together. Large followings
-    are dealt into several blocks. How well that works affects only the amount of work.
-    """
+def _entries(probes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each reader and each member of a chosen list."""
     members = shared.select("node", _list(F.col("is_whole")).alias("entry")).select("node", "entry.*")
     members = lookup(members, probes.select("list").distinct(), ["list"], "left_semi")
-    entries = probes.withColumn("reads", F.lit(True)).unionByName(members.withColumn("reads", F.lit(False)))
-    room = F.greatest(F.col("size") / BLOCK_BYTES, F.lit(1 / block_texts))
-    followers = store(
-        entries.groupBy("node")
-        .agg(F.min("leader").alias("leader"), F.collect_list(F.struct("list", "reads")).alias("entries"))
-        .join(nodes.select("node", room.alias("room")), "node")
-    )
-    followings = store(followers.groupBy("leader").agg(F.ceil(F.sum("room")).alias("blocks")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks"))
-    return followers.join(followings, "leader").select("node", block.alias("block"), F.inline("entries"))
-
-
-def _verify(entries: DataFrame, nodes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For each pair of blocks and each ``node`` linked there: its ``links``, and a ``root`` that it reaches."""
-    opposite = entries.select("list", (~F.col("reads")).alias("reads"), F.col("block").alias("other")).distinct()
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    guests = entries.join(opposite, ["list", "reads"]).select(low, high, "block", "node").distinct()
-
-    def work(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-        blocks, node, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-        left = slice(0, np.searchsorted(blocks, tile["low"][0].as_py(), side="right"))
-        right = slice(np.searchsorted(blocks, tile["high"][0].as_py()), len(blocks))
-        sets = ShingleSets(tile["text"].combine_chunks(), width)
-        common = sets.overlaps(left, right)
-        either = sets.sizes[left, None] + sets.sizes[right] - common
-        ones, others = np.nonzero(common * threshold.denominator >= either * threshold.numerator)
-        others = others + right.start
-        ones, others = ones[ones < others], others[ones < others]
-        ends, partners = np.append(ones, others), np.append(others, ones)
-        links = np.bincount(ends, copies[partners], len(node)).astype(np.int64)
-        return pa.table({"node": node, "root": _least_reachable(node, ends, partners), "links": links}).filter(links > 0)
-
-    tiles = guests.join(nodes.select("node", "copies", "text"), "node").groupBy("low", "high")
-    return tiles.applyInArrow(work, "node bigint, root bigint, links bigint")
-
-
-def _least_reachable(values: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    least = values.copy()
-    while (least[ends] != least[partners]).any():
-        np.minimum.at(least, ends, least[partners])
-    return least
+    return probes.withColumn("reads", F.lit(True)).unionByName(members.withColumn("reads", F.lit(False)))
 
 
 def _classes(nodes: DataFrame, verified: DataFrame, store: Store) -> DataFrame:
@@ -239,14 +187,21 @@ def _classes(nodes: DataFrame, verified: DataFrame, store: Store) -> DataFrame:
 
 
 def similarity_classes(
-    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
-    """Each row's ``n_shingles``, its ``n_links`` to other rows, and its ``component_id``.
+    """Each row's ``n_shingles`` and ``component_id``, and with ``count_links`` its ``n_links`` to other rows.
 
     Two rows are linked if the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``threshold``; a tie links. ``component_id`` is the least id that links lead to, the row's own included,
     and is null only if all those ids are. ``component_key`` is that document's key. A text without words
     has no shingles and no links, not even to its copies. Repeated rows are linked like any copies.
+
+    Counting compares all members of a family of different but similar texts, which finding classes need not.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -258,15 +213,17 @@ def similarity_classes(
             nodes = store(_screen(docs, sketches, store_briefly))
         with temporary_tables(spark) as store_briefly:
             shared = store(_shared_postings(store_briefly(_postings(nodes, width, bands)), store_briefly))
-        entries = _place_in_blocks(store(_allocate(shared, nodes)), shared, nodes, block_texts, store)
-        classes = materialize(_classes(nodes, store(_verify(entries, nodes, width, bands.threshold)), store))
+        entries = _entries(store(_allocate(shared, nodes)), shared)
+        verified = Verifier(nodes, width, bands.threshold, block_texts, store).verify(entries, count_links)
+        classes = materialize(_classes(nodes, verified, store))
     component = F.coalesce("component_key", KEY)
-    return rows.join(classes, "digest", "left").select(
+    classed = rows.join(classes, "digest", "left").select(
         *(KEY, f"{KEY}.doc_id", "n_shingles"),
         component["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_key"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return classed if count_links else classed.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:

@@ -80,9 +80,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, where linked documents share 85% of their 4-word shingles."""
+    """Each document's class, where linked documents share 85% of their 4-word shingles."""
     classes = similarity_classes(spread(read_table(spark, data_dir, "documents")), width=4, threshold=0.85)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return classes.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from framecast.llm.block_verification import Verifier
 from framecast.llm.components import connected_components
 from framecast.llm.jaccard_join import similarity_classes
 from framecast.llm.queries import near_duplicate_classes, read_table
@@ -57,19 +58,38 @@ def families(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_texts"), [(4, 0.85, 7), (5, 0.8, 1024), (2, 0.5, 20)])
-def test_classes_and_link_counts_match_brute_force(spark, width, threshold, block_texts):
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_texts", "count_links"),
+    [(4, 0.85, 7, True), (4, 0.85, 4, False), (5, 0.8, 1024, True), (2, 0.5, 20, True)],
+)
+def test_classes_and_link_counts_match_brute_force(spark, width, threshold, block_texts, count_links):
     tie = prose("tie", 23).split()
     rows = families(width) + odd_rows() + [(5000, " ".join(tie)), (5001, " ".join(tie[:20]))]
     rows += [(5002, "ONE\tTWO  É"), (5003, "one two É\n"), (5004, "one two é"), (None, "One Two É"), (5005, "")]
     rows += [(5006, prose("long", 40_000) + " more")]
-    classes = similarity_classes(documents(spark, rows), width=width, threshold=threshold, block_texts=block_texts)
-    assert_same_rows(classes.select("doc_id", "n_shingles", "component_id", "n_links"), brute_force(rows, width, threshold))
+    settings = {"width": width, "threshold": threshold, "block_texts": block_texts, "count_links": count_links}
+    classes = similarity_classes(documents(spark, rows), **settings).drop("doc_key", "component_key")
+    assert_same_rows(classes, [row[: 3 + count_links] for row in brute_force(rows, width, threshold)])
+
+
+def test_the_work_on_a_family_of_near_copies_grows_with_its_size_and_not_its_square(spark, monkeypatch):
+    compare, sent = Verifier._compare, []
+
+    def counting(verifier, meetings):
+        sent.append(meetings.select("node", "other").distinct().count())
+        return compare(verifier, meetings)
+
+    monkeypatch.setattr(Verifier, "_compare", counting)
+    words = prose("family", 150).split()
+    rows = [(n, " ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]])) for n in range(3000)]
+    classes = similarity_classes(documents(spark, rows), block_texts=30)
+    assert_same_rows(classes.groupBy("component_id").count(), [(0, 3000)])
+    assert sum(sent) < 4 * len(rows)
 
 
 def test_the_query_matches_brute_force_on_sample_documents(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
-    assert_same_rows(near_duplicate_classes(spark, small_dir), brute_force(rows, 4, 0.85))
+    assert_same_rows(near_duplicate_classes(spark, small_dir), [row[:3] for row in brute_force(rows, 4, 0.85)])
 
 
 def test_overlaps_are_exact_across_several_matrix_products():
