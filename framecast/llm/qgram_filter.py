@@ -6,7 +6,7 @@ shared q-grams are counted in overlapping bands of diagonals (Rasmussen, Stoye a
 bands that reach the bound are aligned. The filter loses no occurrence.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -135,7 +135,9 @@ def index_passages(items: Sequence[str], rule: LeakRule) -> PassageIndex:
     return PassageIndex(folded.symbols, owners, starts, ends, hashes[order], places[order], is_taken)
 
 
-def _promising_bands(symbols: np.ndarray, index: PassageIndex, rule: LeakRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _promising_bands(
+    symbols: np.ndarray, index: PassageIndex, rule: LeakRule
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Passages, each with the first diagonal of a band in which the text shares enough q-grams with it.
 
     A diagonal is the position of the text at which the passage would start.
@@ -192,7 +194,7 @@ def find_passages(texts: Sequence[str], index: PassageIndex, rule: LeakRule) ->
     ]
 
 
-def _merged(leaks) -> list[Leak]:
+def _merged(leaks: Iterable[Leak]) -> list[Leak]:
     merged = []
     for leak in sorted(leaks):
         if merged and merged[-1][:2] == leak[:2] and leak.start <= merged[-1].end:

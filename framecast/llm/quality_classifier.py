@@ -6,6 +6,7 @@ is judged on its own, and a doubtful one by its neighbours.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +59,7 @@ def fit_text_model(sample: pa.Table) -> TextModel:
     return TextModel(weights.tolist(), float(fitted[-1] - weights @ mean), base_odds)
 
 
-def _describe(part: pa.RecordBatch):
+def _describe(part: pa.RecordBatch) -> Iterator[dict]:
     features = surface_features(part["text"])
     offsets = np.arange(0, features.size + 1, features.shape[1], dtype=np.int32)
     yield {name: part[name] for name in (KEY, "host", "path")} | {

@@ -103,7 +103,8 @@ class SizeBands:
         while tops[-1] < 1 << 32:
             tops.append(math.ceil(tops[-1] * max(BAND_RATIO, 1 / threshold)))
         self.tops = np.array(tops)
-        self.segment_counts = np.ceil(SEGMENT_SURPLUS * (self.max_difference(self.tops, self.tops) + 2)).astype(np.int64)
+        steps = self.max_difference(self.tops, self.tops) + 1
+        self.segment_counts = np.ceil(SEGMENT_SURPLUS * (steps + 1)).astype(np.int64)
 
     def max_difference(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """In how many shingles two linked sets of at most these sizes can differ."""

@@ -23,7 +23,7 @@ def splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     settings = json.loads(tokenizer.to_str())
     splitter = settings["pre_tokenizer"] or {}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not settings["normalizer"]
         and not settings["model"].get("dropout")
         and not any(

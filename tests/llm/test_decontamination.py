@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -43,7 +44,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, rule, h
     items = [letters(count) for count in (13, 24, 40, 60, 85)]
     texts = [garbled(item) for item in items for _ in range(20)] + [""]
     found = {leak[:2] for leak in find_passages(texts, index_passages(items, rule), rule)}
-    assert found == {(r, i) for r, text in enumerate(texts) for i, item in enumerate(items) if has_leaked(item, text, rule)}
+    pairs = product(enumerate(texts), enumerate(items))
+    assert found == {(row, number) for (row, text), (number, item) in pairs if has_leaked(item, text, rule)}
     assert 20 < len(found) < 80
 
 
@@ -69,7 +71,8 @@ def test_leaks_are_located_whatever_their_case_and_punctuation_and_the_blocks(sp
 
 def test_odd_rows_and_odd_items(spark):
     ending = " ".join(prose("long", 40_000).split()[-15:])
-    items = [(1, None), (2, ""), (3, "?!"), (4, "a"), (None, ending), *[(5, prose("twice", 50))] * 2, (6, prose("no id", 40))]
+    items = [(1, None), (2, ""), (3, "?!"), (4, "a"), (None, ending)]
+    items += [(5, prose("twice", 50))] * 2 + [(6, prose("no id", 40))]
     flagged = flag_contaminated(documents(spark, odd_rows()), benchmark(spark, items))
     expected = [(row[0], row[0] in (9004, 9005) or row[1] == items[-1][1]) for row in odd_rows()]
     assert_same_rows(flagged.select("doc_id", "contaminated"), expected)

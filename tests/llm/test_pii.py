@@ -33,14 +33,20 @@ def plain_base_spans(text):
         (r"[0-9]([\x20-]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and luhn(found)),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     ]
-    found = [(m.start(), rank, m.end()) for rank, (rule, ok) in enumerate(rules) for m in re.finditer(rule, text) if ok(m[0])]
+    found = [
+        (match.start(), rank, match.end())
+        for rank, (pattern, is_valid) in enumerate(rules)
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
     return [(BASE_KINDS[rank], start, end) for start, rank, end in sorted(found)]
 
 
 def annotated(first, count):
     """Ten bare digits are a phone number or not by the word before them; grouped ones always are."""
     rng, rows = random.Random(first), []
-    forms = [("call", "#" * 10, True), ("order", "#" * 10, False), ("", "(###) ###-####", True), ("", "20##-0#-1#", False)]
+    forms = [("call", "#" * 10, True), ("order", "#" * 10, False)]
+    forms += [("", "(###) ###-####", True), ("", "20##-0#-1#", False)]
     for number in range(first, first + count):
         cue, form, is_phone = rng.choice(forms)
         lead, value = f"{prose(number, 4)} {cue} ", re.sub("#", lambda _: str(rng.randrange(10)), form)

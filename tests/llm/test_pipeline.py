@@ -9,7 +9,11 @@ ITEM = prose("item", 25)
 
 
 def write_corpus(spark, folder, rows, marks=()):
-    tables = {"documents": documents(spark, rows), "labels": labels(spark, marks), "benchmark": benchmark(spark, [(1, ITEM)])}
+    tables = {
+        "documents": documents(spark, rows),
+        "labels": labels(spark, marks),
+        "benchmark": benchmark(spark, [(1, ITEM)]),
+    }
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)

@@ -78,7 +78,8 @@ def test_redaction_blanks_overlapping_spans_once_and_keeps_all_else(spark):
     docs = documents(spark, [(1, f"\U0001f600 token={'ab12' * 5} end")] * 2 + [(2, None), (None, "plain")])
     redacted = redact(docs, scan_secrets(docs))
     assert redacted.columns == docs.columns
-    assert_same_rows(redacted.select("doc_id", "text"), [(1, "\U0001f600 [ASSIGN] end")] * 2 + [(2, None), (None, "plain")])
+    expected = [(1, "\U0001f600 [ASSIGN] end")] * 2 + [(2, None), (None, "plain")]
+    assert_same_rows(redacted.select("doc_id", "text"), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
