@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framecast.operators.timeseries import forward_sum
@@ -84,7 +84,8 @@ def leading_share(df: DataFrame, order: Sequence[str], share: Fraction) -> Colum
     for first_day, size in month_sizes:
         if to_skip < size:
             month = F.date_from_unix_date(F.lit(first_day))
-            numbered = with_position(df.where(F.col(order[0]) == month).select(*within_month), within_month, "_position")
+            keys = df.where(F.col(order[0]) == month).select(*within_month)
+            numbered = with_position(keys, within_month, "_position")
             cut = [month, *map(F.lit, numbered.where(F.col("_position") == to_skip + 1).first())]
             return F.struct(*order) < F.struct(*[value.alias(name) for name, value in zip(order, cut)])
         to_skip -= size

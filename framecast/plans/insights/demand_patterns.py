@@ -180,7 +180,9 @@ def bootstrap_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cannibalization_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how four-month demand per frame varies with the number of its lookalikes."""
     niche, rows = [MONTH, "lookalike_id"], described_target_rows(Workspace(spark, data_dir))
-    sums = materialize(rows.groupBy(*niche, "region_code").agg(F.count("*").alias("rows"), F.sum(TARGET).alias("total")))
+    sums = materialize(
+        rows.groupBy(*niche, "region_code").agg(F.count("*").alias("rows"), F.sum(TARGET).alias("total"))
+    )
     points = (
         lookup(sums, sums.groupBy(*niche).agg(F.sum("rows").alias("sibling_density")), niche)
         .groupBy("region_code", "sibling_density")

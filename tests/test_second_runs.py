@@ -21,13 +21,15 @@ def delivery(number, figures):
 
 def test_earlier_restatements_outlive_later_deliveries_and_a_new_report(spark, tmp_path, out_dir):
     def merged(reported, *deliveries):
-        data_dir = write_tables(tmp_path / "data", demand_report=sheet(1, report_rows(reported)), workbook_files=deliveries)
+        report = sheet(1, report_rows(reported))
+        data_dir = write_tables(tmp_path / "data", demand_report=report, workbook_files=deliveries)
         return panel_restatement_upsert(spark, data_dir, out_dir).select("month_start", "demand", "change_kind")
 
     merged({0: 1, 1: 2}, delivery(1, {0: 50, 2: 70}))
     expected = [(month(0), 50.0, "updated"), (month(1), 60.0, "updated")]
     assert_same_rows(merged({0: 1, 1: 2}, delivery(2, {1: 60})), [*expected, (month(2), 70.0, "inserted")])
-    assert_same_rows(merged({0: 1, 1: 2, 2: 3, 3: 4}), [*expected, (month(2), 70.0, "updated"), (month(3), 4.0, "kept")])
+    expected += [(month(2), 70.0, "updated"), (month(3), 4.0, "kept")]
+    assert_same_rows(merged({0: 1, 1: 2, 2: 3, 3: 4}), expected)
 
 
 def test_stored_targets_take_in_every_delivery_so_far(spark, tmp_path, out_dir):

@@ -76,7 +76,7 @@ def test_many_upserts_are_folded_into_one_version(spark, out_dir):
 
 def test_a_read_after_many_batches_opens_few_folders_and_the_bulk_is_not_rewritten(spark, out_dir):
     table = Table(spark, out_dir, SCHEMA, max_parts=4)
-    table.replace(spark.range(5000).select("id", F.md5(F.col("id").cast("string")).alias("value"), F.lit(-1).alias("version")))
+    table.replace(spark.range(5000).withColumns({"value": F.md5(F.col("id").cast("string")), "version": F.lit(-1)}))
     (bulk,) = table.versions.live()
     for batch_id in range(30):
         table.append(frame(spark, (batch_id, "a", 1)), batch_id)
