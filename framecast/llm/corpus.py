@@ -1,27 +1,15 @@
-"""What the corpus operators share: how documents are told apart, filtered and handed to Python."""
+"""What the corpus operators share: how documents are told apart, split into words and filtered."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from framecast.llm.arrays import bounded_runs
-from framecast.session import unset_among
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 KEY = "doc_key"
 KEY_FIELD = f"{KEY} struct<doc_id: bigint, text_hash: bigint>"
 
-# Array code needs up to a hundred bytes for each word, so it sees little text at a time.
-SLICE_BYTES = 1 << 20
-ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
-
 
 def doc_key() -> Column:
     """A document's identity. Structs compare null fields as equal, so joins on it lose no row."""
@@ -67,36 +55,3 @@ def verdicts(labels: DataFrame, label: str) -> DataFrame:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` reads it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches of long texts small, unless the session has chosen a size."""
-    for name, value in unset_among(spark, ARROW_SETTINGS).items():
-        spark.conf.set(name, value)
-
-
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``SLICE_BYTES`` of text. No text is cut."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        for start, stop in bounded_runs(sizes, SLICE_BYTES):
-            yield batch.slice(start, stop - start)
-
-
-def map_partitions(
-    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
-) -> DataFrame:
-    """Run ``work`` on each partition's batches; it yields the columns of ``schema`` by name."""
-    use_small_batches(df.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-    return df.mapInArrow(run, schema)
-
-
-def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
-    """Like ``map_partitions``, for ``work`` that takes one slice of texts at a time."""
-    return map_partitions(df, lambda batches: (out for part in text_slices(batches) for out in work(part)), schema)

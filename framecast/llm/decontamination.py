@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framecast.llm.corpus import KEY, KEY_FIELD, doc_key, keyed_texts, map_texts, without
+from framecast.llm.batches import map_texts
+from framecast.llm.corpus import KEY, KEY_FIELD, doc_key, keyed_texts, without
 from framecast.llm.qgram_filter import LeakRule, PassageIndex, find_passages, index_passages
 from framecast.operators.ordering import with_running_total
 from framecast.sources.rows import small_table

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framecast.llm.arrays import run_numbers
+from framecast.llm.batches import map_texts
 from framecast.llm.block_verification import BLOCK_TEXTS, Store, Verifier
 from framecast.llm.components import connected_components
-from framecast.llm.corpus import KEY, KEY_FIELD, doc_key, keyed_texts, map_texts, spare_name, whole_text
+from framecast.llm.corpus import KEY, KEY_FIELD, doc_key, keyed_texts, spare_name, whole_text
 from framecast.llm.shingles import TAG_LIMIT, ShingleSets, SizeBands
 from framecast.operators.joins import lookup
 from framecast.session import temporary_settings

@@ -17,7 +17,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framecast.llm.corpus import KEY, KEY_FIELD, doc_key, keyed_texts, map_texts
+from framecast.llm.batches import map_texts
+from framecast.llm.corpus import KEY, KEY_FIELD, doc_key, keyed_texts
 from framecast.llm.pii_candidates import HINT, KINDS, base_spans, loose_spans, span_features
 from framecast.llm.spans import spans_per_document
 from framecast.sources.scratch import materialize
@@ -112,7 +113,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Accepted candidates that overlap are merged, so that no part of one is left showing, and take the kind
     of the best; a tie goes to the later name. A text without findings, a null or empty one included, has
-    an empty list. ``spans.redact`` blanks the spans out.
+    an empty list. ``redaction.redact`` blanks the spans out.
     """
     threshold = F.lit(None).cast("double")
     for kind, least in model.thresholds.items():

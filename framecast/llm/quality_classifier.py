@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framecast.llm.corpus import KEY, KEY_FIELD, keyed_texts, map_texts, verdicts
+from framecast.llm.batches import map_texts
+from framecast.llm.corpus import KEY, KEY_FIELD, keyed_texts, verdicts
 from framecast.llm.site_priors import with_site_priors
 from framecast.llm.text_features import surface_features
 from framecast.sources.scratch import materialize, temporary_tables

@@ -121,7 +121,7 @@ def scan_secrets(docs: DataFrame, *, reach: int = 200) -> DataFrame:
     """Each row's key, ``doc_id`` and ``spans``: all base matches, and the weak parts that have a partner.
 
     A text without findings, a null or empty one included, has an empty list. Spans that tie in their
-    start are ordered as in ``KINDS``. ``spans.redact`` blanks them out.
+    start are ordered as in ``KINDS``. ``redaction.redact`` blanks them out.
     """
     if reach < 1:
         raise ValueError("reach must be at least 1")

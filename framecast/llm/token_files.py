@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from framecast.llm.arrays import bounded_runs, run_starts
-from framecast.llm.corpus import KEY, keyed_texts, map_partitions, text_slices
+from framecast.llm.batches import map_partitions, text_slices
+from framecast.llm.corpus import KEY, keyed_texts
 from framecast.llm.patched_blocks import BLOCK, WORD, decode_blocks, encode_blocks
 from framecast.llm.task_files import commit_manifest, create_file, new_folder, open_file, read_manifest, task_per_file
 from framecast.llm.tokenizing import TextEncoder, splits_at_word_ends

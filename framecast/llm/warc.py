@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framecast.llm.corpus import map_partitions
+from framecast.llm.batches import map_partitions
 from framecast.llm.task_files import commit_manifest, create_file, new_folder, open_file, read_manifest, task_per_file
 from framecast.llm.warc_records import (
     DamagedArchive,
