@@ -13,6 +13,8 @@ learnt, then tested (Angelopoulos et al., "Learn then Test", 2021):
 Everything runs as column expressions, and the texts are read once and never shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,20 @@ SHARE_STEPS = 1000
 PRICES = (32, 8, 2)
 
 
+def _may_repeat(tokens: Column) -> Column:
+    """Whether two windows have the same checksum, which is far cheaper to tell than whether they are equal."""
+
+    def doubled(sums: Column, width: int) -> Column:
+        later = F.slice(sums, width + 1, F.size(sums))
+        return F.zip_with(sums, later, lambda first, second: F.shiftleft(first, width).bitwiseXOR(second))
+
+    sums, width = F.transform(tokens, lambda word: F.crc32(word.cast("binary"))), 1
+    while width < REPEAT_WINDOW:
+        sums, width = bind(sums, partial(doubled, width=width)), 2 * width
+    # The windows that run past the end are all null, which adds one distinct value.
+    return F.size(F.array_distinct(sums)) - 1 < F.size(tokens) - REPEAT_WINDOW + 1
+
+
 def _repeated_words(tokens: Column) -> Column:
     """How many words lie in a window that the text holds twice or more."""
 
@@ -55,14 +71,12 @@ def _repeated_words(tokens: Column) -> Column:
         own_words = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, bind(bind(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def window_at(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(tokens, start, REPEAT_WINDOW), " ").alias("window"), start.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(tokens, start, REPEAT_WINDOW), " "))
-    return F.when(F.size(tokens) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1), window_at)
+    count = bind(bind(F.sort_array(windows), repeated_starts), covered)
+    return F.when((F.size(tokens) > REPEAT_WINDOW) & _may_repeat(tokens), count).otherwise(0)
 
 
 def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
