@@ -55,12 +55,16 @@ def restate(panel: KeyedTable, figures: DataFrame, files: DataFrame) -> None:
     panel.upsert_newer(keep_last(dated, PANEL_KEY, PRECEDENCE), PRECEDENCE, {"change_kind": change_kind})
 
 
-def changed_targets(targets: DataFrame, panel: DataFrame, restated: DataFrame) -> DataFrame:
-    """The targets that are new or differ from the stored ones; only restated series are redone."""
-    series = restated.select(*SERIES).distinct()
-    old = targets.join(series, list(SERIES), "left_semi").withColumnRenamed(TARGET, "old_demand_4m")
-    rebuilt = with_known_target(panel.join(series, list(SERIES), "left_semi"))
-    new = rebuilt.select(*PANEL_KEY, F.col(TARGET).alias("new_demand_4m"))
+def restated_targets(panel: DataFrame) -> DataFrame:
+    """The targets of the series that a workbook has restated. No others can have changed."""
+    series = panel.where(F.col("change_kind") != "kept").select(*SERIES).distinct()
+    return with_known_target(panel.join(series, list(SERIES), "left_semi")).select(*PANEL_KEY, TARGET)
+
+
+def changed_targets(targets: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt targets that are new or differ from the given ones."""
+    old = targets.join(rebuilt, list(PANEL_KEY), "left_semi").withColumnRenamed(TARGET, "old_demand_4m")
+    new = rebuilt.withColumnRenamed(TARGET, "new_demand_4m")
     differs = F.abs(F.col("new_demand_4m") - F.col("old_demand_4m")) > TOLERANCE
     return (
         new.join(old, list(PANEL_KEY), "left")
@@ -95,20 +99,19 @@ def panel_restatement_upsert(
 def training_target_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored targets up to date with the received workbooks; returns those that changed."""
+    """Bring the stored targets up to date with all workbooks so far; returns those that differ from the report's."""
     space = Workspace(spark, data_dir, out_dir)
     panel, figures = _store_panel_and_figures(space)
-    targets = space.keyed_table("targets", PANEL_KEY)
+    reported, targets = space.table("reported_targets"), space.keyed_table("targets", PANEL_KEY)
 
     def store_old_targets() -> None:
         if not targets.versions.is_from(source := space.fingerprint("demand_report")):
-            targets.replace(target_rows(space).select(*PANEL_KEY, TARGET), source)
+            targets.replace(reported.replace(target_rows(space).select(*PANEL_KEY, TARGET)), source)
 
     side_by_side(spark, store_old_targets, lambda: restate(panel, figures, space.input("workbook_files")))
-    merged = panel.read()
-    changes = materialize(changed_targets(targets.read(), merged, merged.where(F.col("change_kind") != "kept")))
-    targets.upsert(changes.select(*PANEL_KEY, F.col("new_demand_4m").alias(TARGET)))
-    return changes
+    rebuilt = materialize(restated_targets(panel.read()))
+    targets.upsert(changed_targets(targets.read(), rebuilt).select(*PANEL_KEY, F.col("new_demand_4m").alias(TARGET)))
+    return changed_targets(reported.read(), rebuilt)
 
 
 def _store_panel_and_figures(space: Workspace) -> list:

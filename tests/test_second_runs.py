@@ -36,8 +36,8 @@ def test_stored_targets_take_in_every_delivery_so_far(spark, tmp_path, out_dir):
     reported = sheet(1, report_rows(dict.fromkeys(range(5), 1)))
     for files in ([delivery(1, {1: 10})], [delivery(2, {2: 100})]):
         data_dir = write_tables(tmp_path / "data", demand_report=reported, workbook_files=files)
-        training_target_refresh(spark, data_dir, out_dir)
-    assert training_target_refresh(spark, data_dir, out_dir).count() == 0
+        changes = training_target_refresh(spark, data_dir, out_dir)
+    assert_same_rows(changes.select("old_demand_4m", "new_demand_4m"), [(4.0, 112.0)])
     targets = Workspace(spark, data_dir, out_dir).keyed_table("targets", ["month_start"]).read()
     assert_same_rows(targets.select("month_start", "demand_4m"), [(month(0), 112.0)])
 
