@@ -63,7 +63,7 @@ class TargetEncoder:
         code = F.coalesce(F.get("_codes", "_source"), F.get(means, "_source"), F.lit(0.0))
         codes = F.zip_with("sources", constant(self._overall, _SOURCES), _shrunken_mean)
         coded = join_categories(df, column, self.sums.of(column).select("category", codes.alias("_codes")))
-        return coded.withColumn("_source", source).select(*df.columns, code.alias(name))
+        return coded.withColumn("_source", source).withColumn(name, code).drop("_codes", "_source")
 
     @cached_property
     def _overall(self) -> list[dict]:
