@@ -4,6 +4,9 @@ Each row has a key whose high bits hash its text and whose low bits hash its id,
 neighbours. Keys are sampled in proportion to their rows' size, and the sample's quantiles cut the keys
 into many small ranges. The ranges are then weighed exactly, and any that is overfull is sampled and cut
 again. Runs of ranges make the shards. The rows are shuffled once, and no task sorts a whole shard.
+
+No splitter can part the repeats of one id and text. Where they overfill a range, they are numbered, which
+takes another shuffle of those rows alone, and their keys hash that number instead of the id.
 """
 
 from typing import NamedTuple
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from framecast.llm.arrays import is_first, run_starts
 from framecast.llm.corpus import spare_name, whole_text
+from framecast.operators.ordering import with_position
 from framecast.sources.scratch import temporary_tables
 
 ID_BITS = 22
@@ -36,9 +40,18 @@ def row_size() -> Column:
     return F.octet_length(whole_text()).cast("bigint") + 1
 
 
-def _key() -> Column:
+def _key(identity: str) -> Column:
     text_bits = F.shiftrightunsigned(F.xxhash64(whole_text()), ID_BITS + 2)
-    return F.shiftleft(text_bits, ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ID_BITS)
+    return F.shiftleft(text_bits, ID_BITS) + F.shiftrightunsigned(F.xxhash64(identity), 64 - ID_BITS)
+
+
+def _part_repeats(keyed: DataFrame, key: str, crowded: np.ndarray) -> DataFrame:
+    """Spread the rows of each ``crowded`` key over all the keys of their text."""
+    is_crowded, position = F.col(key).isin(crowded.tolist()), spare_name(keyed, "position")
+    order = {"key": F.col(key), "doc_id": F.col("doc_id"), "origin": F.spark_partition_id()}
+    repeats = keyed.where(is_crowded).select(F.struct("*"), *order.values()).toDF("row", *order)
+    numbered = with_position(repeats, list(order), position).select("row.*", position)
+    return keyed.where(~is_crowded).union(numbered.withColumn(key, _key(position)).drop(position))
 
 
 def _range_of(key: Column, splitters: np.ndarray) -> Column:
@@ -67,8 +80,8 @@ def _sampled_quantiles(keys: DataFrame, range_size: float, seed: int) -> np.ndar
     return sampled[is_first(np.cumsum(np.maximum(sizes, step)) // range_size)]
 
 
-def choose_ranges(keys: DataFrame, count: int) -> tuple[np.ndarray, Ranges]:
-    """Splitters for rows of ``key`` and ``size``, and the ranges between them.
+def choose_ranges(keys: DataFrame, count: int) -> tuple[np.ndarray, Ranges, np.ndarray]:
+    """Splitters for rows of ``key`` and ``size``, the ranges between them, and the keys that overfill one alone.
 
     No range that can be cut is larger than both twice a ``count``-th of all bytes and the largest row.
     A range is cut between texts if it has several, and between the copies of a text only otherwise.
@@ -81,7 +94,7 @@ def choose_ranges(keys: DataFrame, count: int) -> tuple[np.ndarray, Ranges]:
         ranges = _weigh(keys, splitters)
         overfull = (ranges.size > limit) & (ranges.lowest < ranges.highest)
         if not overfull.any():
-            return splitters, ranges
+            return splitters, ranges, ranges.lowest[ranges.size > limit]
         # Adding each overfull range's last key makes sure that it is cut, whatever the sample holds.
         cuts = np.append(_sampled_quantiles(keys, range_size, seed=len(splitters)), ranges.highest[overfull])
         within = np.searchsorted(ranges.highest, cuts)
@@ -104,23 +117,30 @@ def assign_shards(docs: DataFrame, shards: int = 16, *, ranges_per_shard: int =
     """``docs`` with each row's ``shard`` and its ``slot`` there, gapless from 0, replacing columns so named.
 
     A shard differs from the mean size by at most ``2 / ranges_per_shard`` of it, or by the largest
-    document if that is more. Equal texts share a shard unless together they exceed that margin. Rows that
-    repeat both id and text always do, and get neighbouring slots. A null text has size 1. The result is
-    the same for any layout of the input; the number of ranges grows only with the shuffle partitions.
+    document if that is more. Equal texts, repeated rows included, share a shard unless together they exceed
+    that margin. A null text has size 1. The result is the same for any layout of the input, except that rows
+    of equal id and text may trade places. The number of ranges grows only with the shuffle partitions.
     """
     if min(shards, ranges_per_shard) < 1:
         raise ValueError("shards and ranges_per_shard must be at least 1")
     spark, docs = docs.sparkSession, docs.drop("shard", "slot")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with temporary_tables(spark) as store:
-        keys = store(docs.select(_key().alias("key"), row_size().alias("size")))
-        splitters, ranges = choose_ranges(keys, max(shards * ranges_per_shard, tasks))
     key, number, first_slot, task = (spare_name(docs, name) for name in ("key", "number", "first_slot", "task"))
+
+    def cut(rows: DataFrame) -> tuple[np.ndarray, Ranges, np.ndarray]:
+        with temporary_tables(spark) as store:
+            keys = store(rows.select(F.col(key).alias("key"), row_size().alias("size")))
+            return choose_ranges(keys, max(shards * ranges_per_shard, tasks))
+
+    keyed = docs.withColumn(key, _key("doc_id"))
+    splitters, ranges, crowded = cut(keyed)
+    if len(crowded):
+        keyed = _part_repeats(keyed, key, crowded)
+        splitters, ranges, _ = cut(keyed)
     layout = spark.createDataFrame(_layout(ranges, shards, tasks)).toDF(number, "shard", first_slot, task)
     place = F.row_number().over(Window.partitionBy(task, number).orderBy(key, "doc_id"))
     return (
-        docs.withColumn(key, _key())
-        .withColumn(number, _range_of(F.col(key), splitters))
+        keyed.withColumn(number, _range_of(F.col(key), splitters))
         .join(F.broadcast(layout), number, "left")
         .repartitionById(tasks, task)
         .withColumn("slot", F.col(first_slot) + place - 1)
