@@ -136,7 +136,9 @@ def write_token_files(
             yield {"file": [name], "n_documents": [writer.n_documents], "n_tokens": [writer.n_tokens], "size": [size]}
 
     order = ["doc_id", "text_hash"]
-    ordered = keyed_texts(docs).select(f"{KEY}.*", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Repeats of one row may lie in any order, so the partition that they come from shares them among tasks.
+    texts = keyed_texts(docs).select(f"{KEY}.*", "text", F.spark_partition_id().alias("origin"))
+    ordered = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     files = map_partitions(ordered, write, "file string, n_documents bigint, n_tokens bigint, size bigint")
     return commit_manifest(files, folder)
 

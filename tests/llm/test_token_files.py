@@ -95,6 +95,13 @@ def test_odd_rows_come_back_in_id_order_from_many_files(spark, tmp_path, many_pa
         write_token_files(documents(spark, []), folder, TOKENIZER_PATH)
 
 
+def test_the_repeats_of_one_row_are_shared_among_tasks(spark, out_dir, many_partitions):
+    docs = spark.range(0, 4000, 1, 8).selectExpr("7L AS doc_id", "'the same row' AS text")
+    assert max(file.n_documents for file in write_token_files(docs, out_dir, TOKENIZER_PATH).collect()) <= 1500
+    size = len(plain_ids("the same row"))
+    assert_same_rows(read_token_files(spark, out_dir).select("doc_id", "start"), [(7, n * size) for n in range(4000)])
+
+
 def test_the_round_trip_query_matches_the_tokenizer(spark, small_dir):
     expected, start = [], 0
     for row in read_table(spark, small_dir, "documents").orderBy("doc_id").collect():
