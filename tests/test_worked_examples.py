@@ -186,3 +186,36 @@ def test_lags_step_over_missing_months(run):
 
 def test_patience_can_stop_a_run_before_its_best_round(run):
     assert_same_rows(run("best_iteration"), [(1, 60, 1.0, 51, 1, 5.0), (2, 0, 3.0, None, 0, 3.0)])
+
+
+def test_each_figure_keeps_its_cell_and_the_total_is_no_month(run):
+    cells = run("report_unpivot").where("row_no = 3").select("column_no", "month_start", "demand")
+    assert_same_rows(cells, [(8 + n, month(n), n + 1.0) for n in range(6)])
+
+
+def test_a_signal_is_named_by_its_header_and_zero_is_a_reading(run):
+    expected = [("Trend_benefit_eyewear", month(n), interest, "benefit.csv") for n, interest in ((0, 40.0), (2, 0.0))]
+    assert_same_rows(run("signal_file_scan"), expected)
+
+
+def test_a_product_is_described_from_its_brand_line_and_color(run):
+    expected = [("Optical", "Sport", "Velquor_black_00700"), ("Sun", "Premium", "Lumbrezza_Unknown_00700")]
+    assert_same_rows(run("product_attributes").select("segment", "brand_tier", "lookalike_id"), expected)
+
+
+def test_a_forecast_for_an_open_month_gets_no_context(run):
+    rows = run("forecast_context_join").select("forecast_id", "shape", "trend_benefit_eyewear", "demand_4m")
+    expected = [(1, "Round", 40.0, 14.0), (2, None, None, 98.0), (3, "Round", 40.0, -2.0), (4, None, None, None)]
+    assert_same_rows(rows, expected)
+
+
+def test_segment_means_include_zeros_and_returns(run):
+    expected = [(month(0), 1.5, 9.0, None, None), (month(1), 0.0, 0.0, None, None)]
+    assert_same_rows(run("segment_signal_overlay"), expected)
+
+
+def test_a_style_without_a_shape_is_left_out_of_that_attribute(run):
+    # The round frames sell 1, 2, 2 and -2.
+    deviation = sqrt(10.75 / 3)
+    shapes = run("mean_demand_by_attribute").where("attribute_name = 'shape'")
+    assert_same_rows(shapes, [("shape", "Round", "Optical", 4, 0.75, deviation, 1.96 * deviation / 2)])
