@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from framecast.domain import PANEL_KEY, SERIES, TARGET
 from framecast.operators.concurrency import side_by_side
 from framecast.operators.dedupe import keep_last
-from framecast.operators.joins import lookup
+from framecast.operators.joins import lookup, may_match
 from framecast.operators.timeseries import sum_into_years, unpack_years
 from framecast.plans.demand.panel import DEMAND_SCHEMA, monthly_demand
 from framecast.plans.demand.report import DEMAND_SHEET, TOLERANCE, kept_rows, unpivot_months
@@ -52,18 +52,20 @@ def restate(panel: KeyedTable, figures: DataFrame, files: DataFrame) -> None:
     dated = lookup(figures, files.select("workbook_id", "received_at"), ["workbook_id"], "inner")
     dated = dated.withColumnRenamed("workbook_id", "source_workbook_id")
     change_kind = F.when(F.col("stored.change_kind") != "inserted", "updated").otherwise("inserted")
-    panel.upsert_newer(keep_last(dated, PANEL_KEY, PRECEDENCE), PRECEDENCE, {"change_kind": change_kind})
+    latest = keep_last(dated, PANEL_KEY, PRECEDENCE)
+    panel.upsert_newer(latest, PRECEDENCE, {"change_kind": change_kind}, among=may_match(figures, SERIES))
 
 
 def restated_targets(panel: DataFrame) -> DataFrame:
     """The targets of the series that a workbook has restated. No others can have changed."""
     series = panel.where(F.col("change_kind") != "kept").select(*SERIES).distinct()
-    return with_known_target(panel.join(series, list(SERIES), "left_semi")).select(*PANEL_KEY, TARGET)
+    candidates = panel.where(may_match(series, SERIES))
+    return with_known_target(candidates.join(series, list(SERIES), "left_semi")).select(*PANEL_KEY, TARGET)
 
 
 def changed_targets(targets: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The rebuilt targets that are new or differ from the given ones."""
-    old = targets.join(rebuilt, list(PANEL_KEY), "left_semi").withColumnRenamed(TARGET, "old_demand_4m")
+    old = targets.where(may_match(rebuilt, SERIES)).withColumnRenamed(TARGET, "old_demand_4m")
     new = rebuilt.withColumnRenamed(TARGET, "new_demand_4m")
     differs = F.abs(F.col("new_demand_4m") - F.col("old_demand_4m")) > TOLERANCE
     return (
@@ -104,14 +106,19 @@ def training_target_refresh(
     panel, figures = _store_panel_and_figures(space)
     reported, targets = space.table("reported_targets"), space.keyed_table("targets", PANEL_KEY)
 
-    def store_old_targets() -> None:
-        if not targets.versions.is_from(source := space.fingerprint("demand_report")):
-            targets.replace(reported.replace(target_rows(space).select(*PANEL_KEY, TARGET)), source)
+    def store_old_targets() -> bool:
+        if targets.versions.is_from(source := space.fingerprint("demand_report")):
+            return False
+        targets.replace(reported.replace(target_rows(space).select(*PANEL_KEY, TARGET)), source)
+        return True
 
-    side_by_side(spark, store_old_targets, lambda: restate(panel, figures, space.input("workbook_files")))
+    fresh, _ = side_by_side(spark, store_old_targets, lambda: restate(panel, figures, space.input("workbook_files")))
     rebuilt = materialize(restated_targets(panel.read()))
-    targets.upsert(changed_targets(targets.read(), rebuilt).select(*PANEL_KEY, F.col("new_demand_4m").alias(TARGET)))
-    return changed_targets(reported.read(), rebuilt)
+    changes = materialize(changed_targets(reported.read(), rebuilt))
+    # Freshly stored targets are the reported ones, so one comparison serves both.
+    outdated = changes if fresh else changed_targets(targets.read(), rebuilt)
+    targets.upsert(outdated.select(*PANEL_KEY, F.col("new_demand_4m").alias(TARGET)))
+    return changes
 
 
 def _store_panel_and_figures(space: Workspace) -> list:

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from framecast.operators.dedupe import first_arrivals
-from framecast.operators.joins import with_group_size
+from framecast.operators.joins import may_match, with_group_size
 from framecast.plans.demand.panel import monthly_demand
 from framecast.plans.demand.products import style_descriptor_split
 from framecast.plans.demand.training import target_rows, training_rows
 from framecast.plans.review.consultation import review_queue
 from framecast.plans.review.replies import reply_parsing
 from framecast.session import temporary_settings
+from framecast.sources.tables import KeyedTable
 from framecast.sources.workspace import Workspace
 from tests.support import assert_same_rows, stated
 
@@ -91,3 +92,15 @@ def test_text_is_parsed_without_python_or_cross_joins(spark, small_dir):
     for df in (training_rows(Workspace(spark, small_dir)), reply_parsing(spark, small_dir)):
         plan = executed_plan(df)
         assert not [node for node in ("Python", "MapInArrow", "Cartesian", "NestedLoop") if node in plan]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_of_unchanged_keys_are_dropped_before_a_patched_table_is_shuffled(spark, out_dir):
+    table, changed = KeyedTable(spark, out_dir, ["id"]), spark.range(0, 20_000, 20)
+    table.replace(spark.range(20_000).withColumn("value", F.lit(0)))
+    table.upsert(spark.range(10).withColumn("value", F.lit(1)))
+    candidates = table.read().where(may_match(changed, ["id"]))
+    assert "xxhash64" not in executed_plan(candidates).partition("Exchange hashpartitioning")[0]
+    found = {row.id for row in candidates.collect()}
+    assert set(range(0, 20_000, 20)) <= found
+    assert len(found) < 1010
