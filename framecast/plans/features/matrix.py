@@ -12,7 +12,7 @@ from framecast.ml.linear import LABEL
 from framecast.ml.target_encoding import TargetEncoder
 from framecast.operators.columns import matching_names
 from framecast.operators.packing import Packed
-from framecast.plans.demand.training import training_columns
+from framecast.plans.demand.training import training_columns, training_series
 from framecast.plans.features.split import is_train, month_fold, with_split
 from framecast.sources.workspace import Workspace
 
@@ -50,12 +50,12 @@ def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookalike key and the style text as shrunken mean targets, out of fold for train rows."""
-    split = with_split(training_columns(Workspace(spark, data_dir), *CODED))
-    encoder = TargetEncoder.fit(split.where(is_train()), CODED, label(), month_fold())
-    rows = split.withColumn("fold_no", F.when(is_train(), month_fold()))
-    rows = encoder.encode(rows, "lookalike_id", "lookalike_encoded", F.col("fold_no"))
-    rows = encoder.encode(rows, "style_text", "style_encoded", F.col("fold_no"))
-    return rows.select(*PANEL_KEY, "split_name", "fold_no", "lookalike_encoded", "style_encoded")
+    split = with_split(training_series(Workspace(spark, data_dir), *CODED))
+    encoder = TargetEncoder.fit(split.rows.where(is_train()), CODED, label(), month_fold())
+    coded = split.transform(lambda rows: rows.withColumn("fold_no", F.when(is_train(), month_fold())))
+    coded = encoder.encode(coded, "lookalike_id", "lookalike_encoded", F.col("fold_no"))
+    coded = encoder.encode(coded, "style_text", "style_encoded", F.col("fold_no"))
+    return coded.rows.select(*PANEL_KEY, "split_name", "fold_no", "lookalike_encoded", "style_encoded")
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

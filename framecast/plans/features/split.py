@@ -9,6 +9,7 @@ from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, TARGET, TIME_ORDE
 from framecast.functions.dates import month_number
 from framecast.ml.target_encoding import FOLDS
 from framecast.operators.ordering import leading_share
+from framecast.operators.packing import Packed
 from framecast.plans.demand.training import target_rows
 from framecast.sources.scratch import materialize
 from framecast.sources.workspace import Workspace
@@ -16,13 +17,13 @@ from framecast.sources.workspace import Workspace
 TRAIN_SHARE = Fraction(4, 5)
 
 
-def with_split(training: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
+def with_split[Rows: (DataFrame, Packed)](training: Rows, train_share: Fraction = TRAIN_SHARE) -> Rows:
     """Add ``split_name``: ``train`` for exactly the earliest share of the rows, else ``test``.
 
     Finding the cut reads ``training`` twice, so it should be a stored table.
     """
-    is_early = leading_share(training, TIME_ORDER, train_share)
-    return training.withColumn("split_name", F.when(is_early, "train").otherwise("test"))
+    is_early = leading_share(Packed.of(training).rows, TIME_ORDER, train_share)
+    return training.transform(lambda rows: rows.withColumn("split_name", F.when(is_early, "train").otherwise("test")))
 
 
 def is_train() -> Column:

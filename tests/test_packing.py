@@ -30,3 +30,7 @@ def test_features_are_looked_up_once_per_series(packed):
     encoded = features.transform(packed, month_fold())
     assert_months_are_not_shuffled(encoded)
     assert_same_rows(encoded, features.transform(packed.rows, month_fold()))
+
+
+def test_target_codes_are_joined_before_the_months_are_unpacked(spark, awkward_dir):
+    assert_months_are_not_shuffled(matrix.target_encoding(spark, awkward_dir))
