@@ -2,6 +2,7 @@
 
 import pytest
 
+from framecast.domain import PANEL_KEY, SERIES, TARGET
 from framecast.plans.demand import training
 from framecast.plans.features import matrix
 from framecast.plans.features.split import month_fold
@@ -34,3 +35,9 @@ def test_features_are_looked_up_once_per_series(packed):
 
 def test_target_codes_are_joined_before_the_months_are_unpacked(spark, awkward_dir):
     assert_months_are_not_shuffled(matrix.target_encoding(spark, awkward_dir))
+
+
+def test_a_training_table_packs_into_one_row_per_series_without_loss(packed):
+    repacked, names = training.pack_series(packed.rows, *COLUMNS), [*dict.fromkeys([*PANEL_KEY, TARGET, *COLUMNS])]
+    assert repacked.groups.count() == packed.rows.select(*SERIES).distinct().count()
+    assert_same_rows(repacked.rows.select(names), packed.rows.select(names))
