@@ -41,3 +41,9 @@ def test_a_training_table_packs_into_one_row_per_series_without_loss(packed):
     repacked, names = training.pack_series(packed.rows, *COLUMNS), [*dict.fromkeys([*PANEL_KEY, TARGET, *COLUMNS])]
     assert repacked.groups.count() == packed.rows.select(*SERIES).distinct().count()
     assert_same_rows(repacked.rows.select(names), packed.rows.select(names))
+
+
+def test_indicators_are_written_out_once_per_series(spark, awkward_dir):
+    vectors = matrix.feature_matrix(spark, awkward_dir)
+    assert_months_are_not_shuffled(vectors)
+    assert "lambda" not in vectors._jdf.queryExecution().executedPlan().toString().partition("Generate ")[0]
