@@ -5,7 +5,8 @@ import pytest
 from framecast.domain import PANEL_KEY, SERIES, TARGET
 from framecast.plans.demand import training
 from framecast.plans.features import matrix
-from framecast.plans.features.split import month_fold
+from framecast.plans.features.split import is_test, month_fold, with_split
+from framecast.plans.forecasting.baselines import Baselines
 from framecast.session import temporary_settings
 from framecast.sources.workspace import Workspace
 from tests.support import assert_same_rows
@@ -47,3 +48,10 @@ def test_indicators_are_written_out_once_per_series(spark, awkward_dir):
     vectors = matrix.feature_matrix(spark, awkward_dir)
     assert_months_are_not_shuffled(vectors)
     assert "lambda" not in vectors._jdf.queryExecution().executedPlan().toString().partition("Generate ")[0]
+
+
+def test_the_stored_matrix_holds_the_keys_of_test_rows_only(packed):
+    split = with_split(packed)
+    stored = Baselines(split)._matrix.select(*PANEL_KEY)
+    assert stored.count() == packed.rows.count()
+    assert_same_rows(stored.dropna(how="all"), split.rows.where(is_test()).select(*PANEL_KEY))
