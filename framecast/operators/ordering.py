@@ -14,9 +14,10 @@ from framecast.sources.scratch import materialize
 BLOCK_ROWS = 50_000
 
 
-def with_position(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows from 1 in ascending ``order``, which should be unique."""
-    ranges = materialize(_sorted_ranges(df, order).withColumn("_id", F.monotonically_increasing_id()))
+def with_position(df: DataFrame, order: Sequence[str], name: str, tasks: int | None = None) -> DataFrame:
+    """Number the rows from 1 in ascending ``order``, which should be unique. So many ``tasks`` share the sort."""
+    counted = _sorted_ranges(df, order, tasks).withColumn("_id", F.monotonically_increasing_id())
+    ranges = materialize(counted, rows_per_file=BLOCK_ROWS)
     # The generated id is the partition number followed by a 33-bit row counter.
     within_range = F.col("_id") - F.shiftleft(F.col("_range").cast("bigint"), 33)
     numbered = _with_range_offset(ranges, F.lit(1))
@@ -30,10 +31,10 @@ def with_running_total(df: DataFrame, order: Sequence[str], value: str, name: st
     return ranges.withColumn(name, F.col("_offset") + within_range).select(*df.columns, name)
 
 
-def _sorted_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_ranges(df: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort into numbered ranges. Their bounds come from a sample, so store them before reuse."""
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.withColumn("_range", F.spark_partition_id())
+    ranges = df.repartitionByRange(tasks, *order) if tasks else df.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
 
 
 def _with_range_offset(ranges: DataFrame, weight: Column) -> DataFrame:

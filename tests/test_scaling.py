@@ -1,11 +1,14 @@
 """The plan shapes that large and skewed inputs depend on."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from framecast.operators import concurrency, ordering
 from framecast.operators.dedupe import first_arrivals
 from framecast.operators.joins import may_match, with_group_size
-from framecast.plans.demand.panel import monthly_demand
+from framecast.plans.demand.panel import monthly_demand, sorted_panel_export
 from framecast.plans.demand.products import style_descriptor_split
 from framecast.plans.demand.training import target_rows, training_rows
 from framecast.plans.review.consultation import review_queue
@@ -36,6 +39,16 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def task_rows(monkeypatch):
+    monkeypatch.setattr(concurrency, "TASK_ROWS", 150)
+    return concurrency.TASK_ROWS
+
+
+def largest_part(df, part):
+    return max(Counter(row.part for row in df.withColumn("part", part).collect()).values())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_split_even_against_an_aggregated_dimension(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
@@ -104,3 +117,8 @@ def test_rows_of_unchanged_keys_are_dropped_before_a_patched_table_is_shuffled(s
     found = {row.id for row in candidates.collect()}
     assert set(range(0, 20_000, 20)) <= found
     assert len(found) < 1010
+
+
+def test_the_panel_is_sorted_in_ranges_of_a_bounded_size(spark, small_dir, task_rows):
+    ranges = spark.read.parquet(*sorted_panel_export(spark, small_dir).inputFiles())
+    assert largest_part(ranges, F.col("_range")) < 2 * task_rows
