@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from framecast.operators import concurrency, ordering
 from framecast.operators.dedupe import first_arrivals
 from framecast.operators.joins import may_match, with_group_size
+from framecast.plans.demand.feed import feed_forward_demand
 from framecast.plans.demand.panel import monthly_demand, sorted_panel_export
 from framecast.plans.demand.products import style_descriptor_split
 from framecast.plans.demand.training import target_rows, training_rows
@@ -122,3 +123,7 @@ def test_rows_of_unchanged_keys_are_dropped_before_a_patched_table_is_shuffled(s
 def test_the_panel_is_sorted_in_ranges_of_a_bounded_size(spark, small_dir, task_rows):
     ranges = spark.read.parquet(*sorted_panel_export(spark, small_dir).inputFiles())
     assert largest_part(ranges, F.col("_range")) < 2 * task_rows
+
+
+def test_the_dense_feed_is_dealt_out_by_the_rows_that_it_will_have(spark, small_dir, task_rows):
+    assert largest_part(feed_forward_demand(spark, small_dir), F.spark_partition_id()) < 3 * task_rows
