@@ -4,7 +4,7 @@ import pytest
 
 from framecast.domain import PANEL_KEY, SERIES, TARGET
 from framecast.plans.demand import training
-from framecast.plans.features import matrix
+from framecast.plans.features import advanced, matrix
 from framecast.plans.features.split import is_test, month_fold, with_split
 from framecast.plans.forecasting.baselines import Baselines
 from framecast.session import temporary_settings
@@ -68,3 +68,7 @@ def test_the_enriched_panel_is_packed_under_a_leading_hash(spark, awkward_dir, m
     with pytest.raises(InterruptedError):
         training.training_table_build(spark, awkward_dir)
     assert "xxhash64(collection_code" in plans[0]
+
+
+def test_sibling_density_is_joined_before_the_months_are_unpacked(spark, awkward_dir):
+    assert_months_are_not_shuffled(advanced.advanced_feature_build(spark, awkward_dir))
