@@ -52,19 +52,21 @@ def with_blockwise_forward_sum(
     rows: int,
     name: str,
     block_rows: int = BLOCK_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over the next ``rows`` rows of a group of any size.
 
     The sorted table is cut into blocks of equal length. Each block borrows the first rows of the
-    next one, so that its last rows see all that they need.
+    next one, so that its last rows see all that they need. So many ``tasks`` share the sort and the blocks.
     """
     block_rows = max(block_rows, rows)
-    numbered = with_position(df, [*key, *order], "_position")
+    numbered = with_position(df, [*key, *order], "_position", tasks)
     own_block = F.floor(F.col("_position") / block_rows)
     borrower = F.floor((F.col("_position") - rows) / block_rows)
     window = Window.partitionBy("_block", *key).orderBy("_position")
+    blocks = numbered.withColumn("_block", F.explode(F.sequence(borrower, own_block)))
     return (
-        numbered.withColumn("_block", F.explode(F.sequence(borrower, own_block)))
+        (blocks.repartition(tasks, "_block", *key) if tasks else blocks)
         .withColumn(name, forward_sum(value, window, rows))
         .where(F.col("_block") == own_block)
         .select(*df.columns, name)

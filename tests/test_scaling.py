@@ -11,7 +11,7 @@ from framecast.operators.joins import may_match, with_group_size
 from framecast.plans.demand.feed import feed_forward_demand
 from framecast.plans.demand.panel import monthly_demand, sorted_panel_export
 from framecast.plans.demand.products import style_descriptor_split
-from framecast.plans.demand.training import target_rows, training_rows
+from framecast.plans.demand.training import grid_forward_demand, target_rows, training_rows
 from framecast.plans.review.consultation import review_queue
 from framecast.plans.review.replies import reply_parsing
 from framecast.session import temporary_settings
@@ -127,3 +127,7 @@ def test_the_panel_is_sorted_in_ranges_of_a_bounded_size(spark, small_dir, task_
 
 def test_the_dense_feed_is_dealt_out_by_the_rows_that_it_will_have(spark, small_dir, task_rows):
     assert largest_part(feed_forward_demand(spark, small_dir), F.spark_partition_id()) < 3 * task_rows
+
+
+def test_grid_targets_are_summed_in_tasks_of_a_bounded_size(spark, small_dir, task_rows):
+    assert largest_part(grid_forward_demand(spark, small_dir), F.spark_partition_id()) < 6 * task_rows
