@@ -1,10 +1,12 @@
 from pathlib import Path
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from framecast.sources.csv_files import read_csv
+from framecast.sources.files import Folder
 from framecast.sources.rows import small_table
 from framecast.sources.scratch import checkpoint_root, materialize
 from framecast.sources.tables import CsvTable, KeyedTable, Table
@@ -106,3 +108,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files
     assert all(root in file for file in files)
+
+
+def test_listing_a_folder_takes_few_calls_however_many_entries_it_has(spark, tmp_path, monkeypatch):
+    folder, calls, call = Folder(spark, tmp_path), [], JavaMember.__call__
+    assert folder.names() == []
+    names = sorted([f"{number:08d}-added" for number in range(200)] + ["a b, c", "100%20", "two\nlines", "#1?"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    monkeypatch.setattr(JavaMember, "__call__", lambda *arguments: calls.append(1) or call(*arguments))
+    assert folder.names() == names
+    assert len(calls) < 10
