@@ -71,7 +71,8 @@ def line_enrichment_writers(space: Workspace, lines: DataFrame) -> list[DataStre
     signals, styles = materialize(monthly_signals(space)), space.input("frame_styles")
 
     def describe(batch: DataFrame) -> DataFrame:
-        return with_style_and_season(enrich(with_product_attributes(batch, rules), signals), styles)
+        # Only the style join may shuffle, so it comes first, while the lines are still narrow.
+        return enrich(with_product_attributes(with_style_and_season(batch, styles), rules), signals)
 
     dated = new_lines(with_month(lines).dropna(subset=MONTH).select("line_id", *PANEL_KEY, "quantity"))
     return [appending(space, "enriched_lines", dated, enriched_lines(space), describe)]

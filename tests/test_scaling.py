@@ -17,6 +17,7 @@ from framecast.plans.review.replies import reply_parsing
 from framecast.session import temporary_settings
 from framecast.sources.tables import KeyedTable
 from framecast.sources.workspace import Workspace
+from framecast.streaming import lines
 from tests.support import assert_same_rows, stated
 
 # Nothing counts as small, and a partition counts as hot from a few kilobytes on.
@@ -131,3 +132,12 @@ def test_the_dense_feed_is_dealt_out_by_the_rows_that_it_will_have(spark, small_
 
 def test_grid_targets_are_summed_in_tasks_of_a_bounded_size(spark, small_dir, task_rows):
     assert largest_part(grid_forward_demand(spark, small_dir), F.spark_partition_id()) < 6 * task_rows
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_get_their_attributes_and_signals_after_the_shuffle_by_style(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(lines, "appending", lambda space, name, rows, table, describe: describe(rows))
+    space = Workspace(spark, small_dir)
+    (described,) = lines.line_enrichment_writers(space, space.input("demand_lines"))
+    after_shuffle, _ = executed_plan(described).split("Exchange hashpartitioning(style_code", 1)
+    assert "BroadcastHashJoin [month_start" in after_shuffle
