@@ -1,10 +1,13 @@
 """The plan shapes that large and skewed inputs depend on."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from framecast.ml.boosted_model import MISSING_NUMBER, TreeFeatures
+from framecast.ml.target_encoding import TargetEncoder
 from framecast.operators import concurrency, ordering
 from framecast.operators.dedupe import first_arrivals
 from framecast.operators.joins import may_match, with_group_size
@@ -15,6 +18,7 @@ from framecast.plans.demand.training import grid_forward_demand, target_rows, tr
 from framecast.plans.review.consultation import review_queue
 from framecast.plans.review.replies import reply_parsing
 from framecast.session import temporary_settings
+from framecast.sources.scratch import materialize
 from framecast.sources.tables import KeyedTable
 from framecast.sources.workspace import Workspace
 from framecast.streaming import lines
@@ -141,3 +145,17 @@ def test_lines_get_their_attributes_and_signals_after_the_shuffle_by_style(spark
     (described,) = lines.line_enrichment_writers(space, space.input("demand_lines"))
     after_shuffle, _ = executed_plan(described).split("Exchange hashpartitioning(style_code", 1)
     assert "BroadcastHashJoin [month_start" in after_shuffle
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_tree_features_pass_the_joins_of_identifiers_as_one_array(spark, capsys):
+    number = F.col("id")
+    signals = {f"signal_{offset}": F.when(number > 0, number + offset + 0.5) for offset in range(20)}
+    train = materialize(spark.range(2).withColumns({"style": number.cast("string"), **signals}))
+    encoder = TargetEncoder.fit(train, ["style"], number * 10, number)
+    encoded = TreeFeatures(("style",), (), tuple(signals)).encode(train, encoder).select("features")
+    encoded.explain("formatted")
+    widths = re.findall(r"\) Exchange\s+Input \[(\d+)\]", capsys.readouterr().out)
+    assert max(map(int, widths)) == 3
+    expected = [[0.0] + [MISSING_NUMBER] * 20, [10.0] + [offset + 1.5 for offset in range(20)]]
+    assert sorted(row.features for row in encoded.collect()) == expected
