@@ -159,3 +159,19 @@ def test_tree_features_pass_the_joins_of_identifiers_as_one_array(spark, capsys)
     assert max(map(int, widths)) == 3
     expected = [[0.0] + [MISSING_NUMBER] * 20, [10.0] + [offset + 1.5 for offset in range(20)]]
     assert sorted(row.features for row in encoded.collect()) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_tree_features_pass_the_joins_of_attributes_as_narrow_rows(spark, capsys):
+    number = F.col("id")
+    signals = {f"signal_{offset}": number + offset for offset in range(20)}
+    attributes = {"shape": F.when(number % 3 > 0, number % 3), "region": F.floor(number / 4)}
+    rows = materialize(spark.range(16).withColumns({**attributes, **signals}))
+    encoder = TargetEncoder.fit(rows.where(number < 12), list(attributes), number * 10, number % 5)
+    encoded = TreeFeatures((), tuple(attributes), tuple(signals)).encode(rows, encoder).select("id", "features")
+    encoded.explain("formatted")
+    widths = re.findall(r"\) Exchange\s+Input \[(\d+)\]", capsys.readouterr().out)
+    assert max(map(int, widths)) == 4
+    one_by_one = encoder.encode(encoder.encode(rows, "shape", "shape_code"), "region", "region_code")
+    features = F.array("shape_code", "region_code", *signals).cast("array<float>")
+    assert_same_rows(encoded, one_by_one.select("id", features), tolerance=0)
