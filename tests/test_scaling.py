@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from framecast.ml import target_encoding
 from framecast.ml.boosted_model import MISSING_NUMBER, TreeFeatures
 from framecast.ml.target_encoding import TargetEncoder
 from framecast.operators import concurrency, ordering
@@ -175,3 +177,16 @@ def test_tree_features_pass_the_joins_of_attributes_as_narrow_rows(spark, capsys
     one_by_one = encoder.encode(encoder.encode(rows, "shape", "shape_code"), "region", "region_code")
     features = F.array("shape_code", "region_code", *signals).cast("array<float>")
     assert_same_rows(encoded, one_by_one.select("id", features), tolerance=0)
+
+
+def test_labels_are_summed_per_combination_before_they_are_stacked_by_column(spark, monkeypatch):
+    stack = Mock(wraps=target_encoding.stack_categories)
+    monkeypatch.setattr(target_encoding, "stack_categories", stack)
+    number = F.col("id")
+    train = spark.range(600).withColumns({"shape": F.when(number % 2 == 0, "Oval"), "region": number % 3})
+    encoder = TargetEncoder.fit(train, ["shape", "region"], number, number % 5)
+    assert stack.call_args.args[0].count() == 6
+    sources = dict(encoder.sums.of("shape").collect())
+    for first, category in enumerate(["Oval", "missing"]):
+        labels = [[n for n in range(first, 600, 2) if n % 5 != left_out] for left_out in range(6)]
+        assert sources[category] == [(len(kept), sum(kept), sum(n * n for n in kept)) for kept in labels]
