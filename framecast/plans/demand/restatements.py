@@ -1,14 +1,14 @@
 """Newly received workbooks, and what they change in the stored panel and its targets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from framecast.domain import PANEL_KEY, SERIES, TARGET
+from framecast.domain import MONTH, PANEL_KEY, SERIES, TARGET
 from framecast.operators.concurrency import side_by_side
 from framecast.operators.dedupe import keep_last
 from framecast.operators.joins import lookup, may_match
 from framecast.operators.timeseries import sum_into_years, unpack_years
-from framecast.plans.demand.panel import DEMAND_SCHEMA, monthly_demand
+from framecast.plans.demand.panel import DEMAND_SCHEMA, monthly_demand, yearly_demand
 from framecast.plans.demand.report import DEMAND_SHEET, TOLERANCE, kept_rows, unpivot_months
 from framecast.plans.demand.training import target_rows, with_known_target
 from framecast.sources.scratch import materialize
@@ -44,28 +44,38 @@ def load_workbooks(space: Workspace) -> DataFrame:
     return space.table("workbook_figures", FIGURES_SCHEMA).replace(figures)
 
 
-def restate(panel: KeyedTable, figures: DataFrame, files: DataFrame) -> None:
-    """Upsert workbook figures into the panel.
+def restate(panel: KeyedTable, figures: DataFrame, files: DataFrame) -> Column:
+    """Upsert workbook figures into the panel, and return a condition that holds for their series and few others.
 
     Each stored figure remembers its workbook, so workbooks may be merged in any order, or twice.
     """
     dated = lookup(figures, files.select("workbook_id", "received_at"), ["workbook_id"], "inner")
     dated = dated.withColumnRenamed("workbook_id", "source_workbook_id")
     change_kind = F.when(F.col("stored.change_kind") != "inserted", "updated").otherwise("inserted")
-    latest = keep_last(dated, PANEL_KEY, PRECEDENCE)
-    panel.upsert_newer(latest, PRECEDENCE, {"change_kind": change_kind}, among=may_match(figures, SERIES))
+    latest, received = keep_last(dated, PANEL_KEY, PRECEDENCE), may_match(figures, SERIES)
+    panel.upsert_newer(latest, PRECEDENCE, {"change_kind": change_kind}, among=received)
+    return received
 
 
-def restated_targets(panel: DataFrame) -> DataFrame:
-    """The targets of the series that a workbook has restated. No others can have changed."""
-    series = panel.where(F.col("change_kind") != "kept").select(*SERIES).distinct()
-    candidates = panel.where(may_match(series, SERIES))
-    return with_known_target(candidates.join(series, list(SERIES), "left_semi")).select(*PANEL_KEY, TARGET)
+def restated_targets(reported: DataFrame, restated: DataFrame, among: Column) -> DataFrame:
+    """The targets of the series that have ``restated`` figures. No others can have changed.
 
-
-def changed_targets(targets: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rebuilt targets that are new or differ from the given ones."""
-    old = targets.where(may_match(rebuilt, SERIES)).withColumnRenamed(TARGET, "old_demand_4m")
+    ``among`` is a condition that holds for all those series. The sort that finds a series' next rows
+    also lays its restated figures over the ``reported`` ones, so they are shuffled only once.
+    """
+    old = reported.where(among).select(*PANEL_KEY, "demand", F.lit(False).alias("is_restated"))
+    new = restated.select(*PANEL_KEY, "demand", F.lit(True).alias("is_restated"))
+    in_order = Window.partitionBy(*SERIES).orderBy(MONTH, "is_restated")
+    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_restated_series = F.bool_or("is_restated").over(whole_series)
+    is_replaced = F.lead(MONTH).over(in_order).eqNullSafe(F.col(MONTH))
+    figures = old.unionByName(new).withColumn("is_used", in_restated_series & ~is_replaced)
+    return with_known_target(figures.where("is_used")).select(*PANEL_KEY, TARGET)
+
+
+def changed_targets(targets: DataFrame, rebuilt: DataFrame, among: Column) -> DataFrame:
+    """The rebuilt targets that are new or differ from the given ones. ``among`` holds for all rebuilt series."""
+    old = targets.where(among).withColumnRenamed(TARGET, "old_demand_4m")
     new = rebuilt.withColumnRenamed(TARGET, "new_demand_4m")
     differs = F.abs(F.col("new_demand_4m") - F.col("old_demand_4m")) > TOLERANCE
     return (
@@ -103,35 +113,50 @@ def training_target_refresh(
 ) -> DataFrame:
     """Bring the stored targets up to date with all workbooks so far; returns those that differ from the report's."""
     space = Workspace(spark, data_dir, out_dir)
-    panel, figures = _store_panel_and_figures(space)
-    reported, targets = space.table("reported_targets"), space.keyed_table("targets", PANEL_KEY)
+    years, had_panel = _years_of_current_report(space), restated_panel(space).exists()
+    panel, figures = _store_panel_and_figures(space, years)
+    reported, targets = target_rows(space, years).select(*PANEL_KEY, TARGET), space.keyed_table("targets", PANEL_KEY)
 
     def store_old_targets() -> bool:
         if targets.versions.is_from(source := space.fingerprint("demand_report")):
             return False
-        targets.replace(reported.replace(target_rows(space).select(*PANEL_KEY, TARGET)), source)
+        targets.replace(reported, source)
         return True
 
-    fresh, _ = side_by_side(spark, store_old_targets, lambda: restate(panel, figures, space.input("workbook_files")))
-    rebuilt = materialize(restated_targets(panel.read()))
-    changes = materialize(changed_targets(reported.read(), rebuilt))
+    files = space.input("workbook_files")
+    fresh, received = side_by_side(spark, store_old_targets, lambda: restate(panel, figures, files))
+    restated = panel.read().where(F.col("change_kind") != "kept")
+    # A new panel has no restatements but those just received.
+    among = may_match(restated, SERIES) if had_panel else received
+    rebuilt = restated_targets(monthly_demand(space, years), restated, among)
+    if not fresh:
+        rebuilt = materialize(rebuilt)
+    changes = materialize(changed_targets(reported, rebuilt, among))
     # Freshly stored targets are the reported ones, so one comparison serves both.
-    outdated = changes if fresh else changed_targets(targets.read(), rebuilt)
+    outdated = changes if fresh else changed_targets(targets.read(), rebuilt, among)
     targets.upsert(outdated.select(*PANEL_KEY, F.col("new_demand_4m").alias(TARGET)))
     return changes
 
 
-def _store_panel_and_figures(space: Workspace) -> list:
-    return side_by_side(space.spark, lambda: _panel_of_current_report(space), lambda: load_workbooks(space))
+def _years_of_current_report(space: Workspace) -> DataFrame:
+    """The report's own figures, which restated ones are compared with, stored as one row per series and year."""
+    table, source = space.table("reported_years"), space.fingerprint("demand_report")
+    if table.versions.is_from(source):
+        return table.read()
+    return table.replace(yearly_demand(space.input("demand_report")), source)
+
+
+def _store_panel_and_figures(space: Workspace, years: DataFrame | None = None) -> list:
+    return side_by_side(space.spark, lambda: _panel_of_current_report(space, years), lambda: load_workbooks(space))
 
 
-def _panel_of_current_report(space: Workspace) -> KeyedTable:
+def _panel_of_current_report(space: Workspace, years: DataFrame | None) -> KeyedTable:
     """The stored panel. If the report has changed, the restated figures are laid over the new one."""
     panel, source = restated_panel(space), space.fingerprint("demand_report")
     if panel.versions.is_from(source):
         return panel
     unrestated = {"change_kind": F.lit("kept"), **{name: F.lit(None) for name in PRECEDENCE}}
-    rows, key = monthly_demand(space).withColumns(unrestated), list(PANEL_KEY)
+    rows, key = monthly_demand(space, years).withColumns(unrestated), list(PANEL_KEY)
     if panel.exists():
         rows, restated = materialize(rows), panel.read().where(F.col("change_kind") != "kept").drop("change_kind")
         kinds = rows.select(*key, F.lit("updated").alias("change_kind"))

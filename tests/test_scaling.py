@@ -5,6 +5,7 @@ from collections import Counter
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from framecast.ml import target_encoding
@@ -16,6 +17,7 @@ from framecast.operators.joins import may_match, with_group_size
 from framecast.plans.demand.feed import feed_forward_demand
 from framecast.plans.demand.panel import monthly_demand, sorted_panel_export
 from framecast.plans.demand.products import style_descriptor_split
+from framecast.plans.demand.restatements import training_target_refresh
 from framecast.plans.demand.training import grid_forward_demand, target_rows, training_rows
 from framecast.plans.review.consultation import review_queue
 from framecast.plans.review.replies import reply_parsing
@@ -127,6 +129,20 @@ def test_rows_of_unchanged_keys_are_dropped_before_a_patched_table_is_shuffled(s
     assert len(found) < 1010
 
 
+def test_a_refresh_sums_the_report_once_and_reads_no_stored_targets_back(spark, small_dir, out_dir, monkeypatch):
+    sources, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        sources.append(" ".join(writer._df.inputFiles()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    training_target_refresh(spark, small_dir, out_dir)
+    assert not [files for files in sources if "targets/" in files]
+    training_target_refresh(spark, small_dir, out_dir)
+    assert len([files for files in sources if "demand_report.parquet" in files]) == 1
+
+
 def test_the_panel_is_sorted_in_ranges_of_a_bounded_size(spark, small_dir, task_rows):
     ranges = spark.read.parquet(*sorted_panel_export(spark, small_dir).inputFiles())
     assert largest_part(ranges, F.col("_range")) < 2 * task_rows

@@ -42,6 +42,24 @@ def test_stored_targets_take_in_every_delivery_so_far(spark, tmp_path, out_dir):
     assert_same_rows(targets.select("month_start", "demand_4m"), [(month(0), 112.0)])
 
 
+def test_targets_of_odd_rows_follow_earlier_restatements_and_a_new_report(spark, tmp_path, out_dir):
+    def refreshed(units):
+        title, header, row = report_rows(dict.fromkeys([0, 1, 3, 4, 5], units))
+        unrestated, incomplete = ([*other, *row[7:]] for other in (series("VQ2"), series(region=None)))
+        report = sheet(1, [title, header, row, row, unrestated, incomplete, []])
+        changes = training_target_refresh(spark, write_tables(tmp_path / "data", demand_report=report), out_dir)
+        return changes.select("style_code", "month_start", "old_demand_4m", "new_demand_4m")
+
+    sent_twice = [delivery(number, {1: 0, 2: 100}) for number in (1, 2)]
+    assert training_target_refresh(spark, write_tables(tmp_path / "data", workbook_files=sent_twice), out_dir).isEmpty()
+    for units in (1, 3):
+        expected = [("VQ1", month(0), 8.0 * units, 100.0 + 4 * units), ("VQ1", month(1), None, 100.0 + 6 * units)]
+        assert_same_rows(refreshed(units), expected)
+    targets = Workspace(spark, "unused", out_dir).keyed_table("targets", ["style_code", "month_start"]).read()
+    expected = [("VQ1", month(0), 112.0), ("VQ1", month(1), 118.0), ("VQ2", month(0), 12.0)]
+    assert_same_rows(targets.select("style_code", "month_start", "demand_4m"), expected)
+
+
 def test_stored_tables_and_finished_stages_are_reused_only_for_the_same_inputs(spark, tmp_path, out_dir):
     for units in (1, 2):
         data_dir = write_tables(tmp_path / "data", demand_report=sheet(1, report_rows(dict.fromkeys(range(5), units))))
