Pack series in smaller tasks in data_preparation_run

Symptom: Building the training table spilled 141 MB to disk for 12 MB of input.
Evidence: All of the spill came from packing the enriched panel into series, which sorts whatever a scan task has read. The panel compresses so well that six tasks shared its 4.7 million wide rows.
Fix: The enriched panel is stored in row groups of 100,000 rows, and while it is packed, the numbers of scan tasks and shuffle partitions follow its row count instead of its compressed size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1678 -> 1566 s, shuffle 1.97 -> 2.03 GB, spill 1.37 -> 0.00 GB, read 2.22 -> 2.33 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 6971 -> 6595 s, shuffle 15.49 -> 16.24 GB, spill 11.70 -> 0.00 GB, read 14.06 -> 14.71 GB, longest task 130 -> 144 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1453 -> 1604 s, shuffle 1.97 -> 2.03 GB, spill 1.37 -> 0.00 GB, read 2.23 -> 2.33 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import cache
 from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from framecast.session import temporary_settings
+
 # So many rows with a series key take about 100 MB in a sort or a hash table.
 TASK_ROWS = 500_000
 
@@ -42,6 +45,21 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, rows // TASK_ROWS + 1)
 
 
+def tasks_sized_by_rows(spark: SparkSession, rows: int, scan_rows: int) -> AbstractContextManager[None]:
+    """For the length of a block, scan a table of so many ``rows`` in tasks of about ``scan_rows``.
+
+    Its row groups must be no longer than that, since they are never divided. Shuffles get at least its ``task_count``.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(spark, rows))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(spark.sparkContext.defaultParallelism, rows // scan_rows + 1)),
+        # No split is smaller than this, and the default of 4 MB can hold a million rows that repeat their key.
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return temporary_settings(spark, settings)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Prepare a scan for costly per-row work: shuffle it only if it has fewer splits than cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism

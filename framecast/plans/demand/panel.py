@@ -14,6 +14,7 @@ from framecast.plans.demand.products import load_color_rules, with_market_positi
 from framecast.plans.demand.report import kept_rows, unpivot_months, verdict_counts
 from framecast.plans.signals.exports import audit_signal_files
 from framecast.plans.signals.monthly import SIGNAL_SCHEMA, monthly_signals
+from framecast.session import temporary_settings
 from framecast.sources.inputs import SERIES_SCHEMA
 from framecast.sources.scratch import materialize
 from framecast.sources.workspace import Workspace
@@ -35,6 +36,9 @@ WITHIN_GRID = (MONTH, "collection_code", "brand_line", "material_no", "style_cod
 # Spark numbers its files with five digits, so more than this would not sort by name.
 MAX_EXPORT_FILES = 100_000
 
+# So many enriched rows take about 100 MB while they are packed into series, which sorts all that a task has read.
+ENRICHED_GROUP_ROWS = 100_000
+
 
 def yearly_demand(report: DataFrame) -> DataFrame:
     """A report's figures summed per series and month, packed as one row per series and year."""
@@ -123,7 +127,8 @@ def store_enriched(space: Workspace) -> DataFrame:
 
     source = space.fingerprint(*ENRICHED_INPUTS)
     panel, signals = side_by_side(space.spark, lambda: stored_panel(space), checked_signals)
-    return space.table("enriched_panel", ENRICHED_SCHEMA).replace(enrich(panel, signals), source)
+    with temporary_settings(space.spark, {"parquet.block.row.count.limit": str(ENRICHED_GROUP_ROWS)}):
+        return space.table("enriched_panel", ENRICHED_SCHEMA).replace(enrich(panel, signals), source)
 
 
 def stored_enriched(space: Workspace) -> DataFrame:

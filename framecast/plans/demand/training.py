@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY, SEASONS, SERIES, STYLE_ATTRIBUTES, TARGET
 from framecast.functions.dates import season_flags
-from framecast.operators.concurrency import side_by_side
+from framecast.operators.concurrency import side_by_side, tasks_sized_by_rows
 from framecast.operators.joins import join_monthly
 from framecast.operators.ordering import with_blockwise_forward_sum
 from framecast.operators.packing import Packed
@@ -19,6 +19,7 @@ from framecast.operators.timeseries import (
     unpack_with_forward_sum,
 )
 from framecast.plans.demand.panel import (
+    ENRICHED_GROUP_ROWS,
     ENRICHED_INPUTS,
     ENRICHED_SCHEMA,
     GRID,
@@ -152,9 +153,11 @@ def store_training(space: Workspace) -> DataFrame:
     """
     source, enriched = space.fingerprint(*TRAINING_INPUTS), stored_enriched(space)
     described = [name for name in enriched.columns if name not in (MONTH, "demand", *SIGNAL_COLUMNS)]
-    histories = collect_histories(enriched, described, "demand")
-    styled = materialize(with_style_attributes(histories, space.input("frame_styles")))
-    before, after = enriched.count(), styled.agg(F.sum(F.size("history"))).first()[0] or 0
+    before = enriched.count()
+    with tasks_sized_by_rows(space.spark, before, ENRICHED_GROUP_ROWS):
+        histories = collect_histories(enriched, described, "demand")
+        styled = materialize(with_style_attributes(histories, space.input("frame_styles")))
+    after = styled.agg(F.sum(F.size("history"))).first()[0] or 0
     if after != before:
         raise ValueError(f"adding styles turned {before} rows into {after}")
     training = join_monthly(_seasonal_targets(styled), enriched.select(MONTH, *SIGNAL_COLUMNS).distinct())

@@ -14,11 +14,12 @@ from framecast.ml.target_encoding import TargetEncoder
 from framecast.operators import concurrency, ordering
 from framecast.operators.dedupe import first_arrivals
 from framecast.operators.joins import may_match, with_group_size
+from framecast.operators.timeseries import collect_histories
 from framecast.plans.demand.feed import feed_forward_demand
 from framecast.plans.demand.panel import monthly_demand, sorted_panel_export
 from framecast.plans.demand.products import style_descriptor_split
 from framecast.plans.demand.restatements import training_target_refresh
-from framecast.plans.demand.training import grid_forward_demand, target_rows, training_rows
+from framecast.plans.demand.training import grid_forward_demand, target_rows, training_rows, training_table_build
 from framecast.plans.review.consultation import review_queue
 from framecast.plans.review.replies import reply_parsing
 from framecast.session import temporary_settings
@@ -152,6 +153,30 @@ def test_the_dense_feed_is_dealt_out_by_the_rows_that_it_will_have(spark, small_
     assert largest_part(feed_forward_demand(spark, small_dir), F.spark_partition_id()) < 3 * task_rows
 
 
+def test_the_enriched_panel_is_packed_in_tasks_of_a_bounded_size(spark, medium_dir, monkeypatch):
+    group_rows, largest = 5000, []
+
+    def measure_and_pack(enriched, *arguments):
+        largest.append(largest_part(enriched.select("demand"), F.spark_partition_id()))
+        return collect_histories(enriched, *arguments)
+
+    for module in ("panel", "training"):
+        monkeypatch.setattr(f"framecast.plans.demand.{module}.ENRICHED_GROUP_ROWS", group_rows, raising=False)
+    monkeypatch.setattr("framecast.plans.demand.training.collect_histories", measure_and_pack)
+    assert_same_rows(training_table_build(spark, medium_dir), stated(medium_dir, "training_table_build"))
+    assert max(largest) <= 3 * group_rows
+
+
+def test_shuffles_sized_by_rows_only_gain_partitions_and_only_for_a_block(spark, task_rows):
+    before = spark.conf.getAll
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        for rows, partitions in ((0, "1000"), (2000 * task_rows, "2001")):
+            with concurrency.tasks_sized_by_rows(spark, rows, task_rows):
+                assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    assert spark.conf.getAll == before
+
+
 def test_grid_targets_are_summed_in_tasks_of_a_bounded_size(spark, small_dir, task_rows):
     assert largest_part(grid_forward_demand(spark, small_dir), F.spark_partition_id()) < 6 * task_rows
 
