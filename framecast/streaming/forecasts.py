@@ -1,10 +1,13 @@
 """Tables that follow issued forecasts: the demand booked against them and their overrides."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from framecast.domain import HORIZON_MONTHS, MONTH, PANEL_KEY
+from framecast.functions.dates import labels_after
 from framecast.operators.joins import lookup
 from framecast.plans.demand.feed import monthly_totals, valid_lines
 from framecast.plans.review.replies import RECENCY, judge_replies, latest_replies
@@ -14,6 +17,9 @@ from framecast.sources.workspace import Workspace
 from framecast.streaming.lines import new_lines
 from framecast.streaming.runner import for_each_batch, replay
 
+# A placeholder date such as 9999-12-31 would put thousands of labels in the plan. Beyond this many, all lines are read.
+MAX_SCAN_LABELS = 1200
+
 
 def forecast_tracking(space: Workspace) -> KeyedTable:
     """Per forecast, the lines and units booked within its horizon and the units still expected."""
@@ -41,15 +47,16 @@ def forecast_tracking_writers(space: Workspace, lines: DataFrame) -> list[DataSt
     """
     forecasts = space.input("issued_forecasts").withColumn(MONTH, F.trunc(MONTH, "month"))
     table = forecast_tracking(space)
-    if not table.exists():
-        table.replace(_progress(forecasts.withColumns({"demand": F.lit(0), "line_count": F.lit(0)})))
+    first, last = _start_tracking(table, forecasts)
 
     def update(changed: DataFrame, _: int) -> None:
         # The state advances only as the batch is read, which a join alone might skip.
         with cached(changed):
             table.upsert(_progress(lookup(forecasts, changed, PANEL_KEY, "inner")))
 
-    first, last = forecasts.agg(F.min(MONTH), F.max(MONTH)).first()
+    if first and len(labels := labels_after(first, last, HORIZON_MONTHS)) <= MAX_SCAN_LABELS:
+        # Unlike a test of the parsed month, a list of labels lets the scan skip the row groups that have none of them.
+        lines = lines.where(F.col("month_label").isin(labels))
     in_a_horizon = F.col(MONTH).between(F.add_months(F.lit(first), 1), F.add_months(F.lit(last), HORIZON_MONTHS))
     booked = new_lines(valid_lines(lines).where(in_a_horizon).select("line_id", *PANEL_KEY, "quantity"))
     covering = F.array([F.add_months(MONTH, -back) for back in range(1, HORIZON_MONTHS + 1)])
@@ -85,6 +92,17 @@ def stream_review_overrides(
     return review_overrides(space).read().drop("replied_at")
 
 
+def _start_tracking(table: KeyedTable, forecasts: DataFrame) -> tuple[date | None, date | None]:
+    """Fill a new table with the forecasts and nothing booked. The same scan finds their first and last month."""
+    bounds = F.min(MONTH).alias("first"), F.max(MONTH).alias("last")
+    if table.exists():
+        return tuple(forecasts.agg(*bounds).first())
+    months = Observation()
+    unbooked = forecasts.observe(months, *bounds).withColumns({"demand": F.lit(0), "line_count": F.lit(0)})
+    table.replace(_progress(unbooked))
+    return months.get["first"], months.get["last"]
+
+
 def _progress(totals: DataFrame) -> DataFrame:
     booked = F.col("demand").cast("bigint")
     return totals.withColumns(

@@ -1,6 +1,6 @@
 """Streams must end with the same tables after being stopped at the worst moments."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -90,6 +90,35 @@ def test_a_running_stream_counts_a_late_copy_once(spark, empty_dir, out_dir, tmp
             query.stop()
 
 
+def test_tracking_skips_the_files_that_are_outside_every_horizon(spark, tmp_path, out_dir):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for offset in range(8, 18):
+        rows = [(offset, *series(), label(offset), 10, datetime(2030, 1, 1))]
+        written = Path(write_tables(tmp_path / "data", demand_lines=rows), "demand_lines.parquet")
+        written.rename(landing / str(offset))
+    data_dir = write_tables(tmp_path / "data", issued_forecasts=[(1, *series(), month(10), 100)])
+    space = Workspace(spark, data_dir, out_dir)
+    (writer,) = forecasts.forecast_tracking_writers(space, read_landing(spark, str(landing), "demand_lines"))
+    (query,) = start(spark, [writer.trigger(availableNow=True)], state_partitions=1)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 4
+    assert_same_rows(forecasts.forecast_tracking(space).read(), [(1, 100, 4, 40, 60)])
+
+
+@pytest.mark.parametrize("latest", [month(30), date(9999, 12, 31)])
+def test_tracking_counts_odd_lines_alike_however_far_the_forecasts_reach(spark, tmp_path, latest):
+    booked = [(1, label(1), 10), (1, label(1), 10), (2, label(4), None), (3, label(5), 7)]
+    booked += [(line_id, text, 7) for line_id, text in enumerate([None, "", "2/2023", " 02/2023", "13/2023"], 4)]
+    feed = [(line_id, *series(), text, units, datetime(2030, 1, 1)) for line_id, text, units in booked]
+    feed.append((9, *series(region=None), label(1), 7, datetime(2030, 1, 1)))
+    issued = [(1, *series(), month(0), 30), (2, *series(), date(2023, 1, 31), 5)]
+    issued += [(3, *series(region=None), month(0), 8), (4, *series(), latest, 9)]
+    data_dir = write_tables(tmp_path, demand_lines=feed, issued_forecasts=issued)
+    tracked = forecasts.stream_forecast_tracking(spark, data_dir, state_partitions=1)
+    assert_same_rows(tracked, [(1, 30, 2, 10, 20), (2, 5, 2, 10, -5), (3, 8, 0, 0, 8), (4, 9, 0, 0, 9)])
+
+
 def test_streams_leave_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     lines.stream_sibling_density(spark, empty_dir)
